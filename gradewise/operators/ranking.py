@@ -53,13 +53,13 @@ def row_number_within(df: DataFrame, groups: Sequence[str], order: Sequence[Colu
     NULL group values form a group of their own.
     """
     numbered = global_row_number(df, [F.col(g).asc_nulls_first() for g in groups] + list(order),
-                                 "_pos")
-    starts = (numbered.groupBy(*groups).agg(F.min("_pos").alias("_start"))
+                                 "_gpos")
+    starts = (numbered.groupBy(*groups).agg(F.min("_gpos").alias("_start"))
                       .select(*[F.col(g).alias(f"_g_{g}") for g in groups], "_start"))
     cond = None
     for g in groups:
         c = numbered[g].eqNullSafe(starts[f"_g_{g}"])
         cond = c if cond is None else cond & c
     return (numbered.join(starts, cond, "inner")
-                    .withColumn(name, (F.col("_pos") - F.col("_start") + 1).cast("bigint"))
-                    .drop("_pos", "_start", *[f"_g_{g}" for g in groups]))
+                    .withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("bigint"))
+                    .drop("_gpos", "_start", *[f"_g_{g}" for g in groups]))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.explain import (EXPLAINED_FEATURES, certainty_band, explanation_text,
                                  features_from_map, json_features, reason_columns)
+from ..functions.time import micros
 from ..operators.latest import latest_per_key
 from ..operators.ranking import global_row_number, row_number_within
 from ..sources.sinks import export_csv
@@ -360,9 +361,9 @@ def duplicate_saves(spark: SparkSession, data_dir: str,
     never all pairs of a content group that repeats over months.
     """
     df = _predictions(spark, data_dir).filter(F.col("timestamp").isNotNull())
-    micros = F.unix_micros(F.col("timestamp").cast("timestamp"))
+    us = micros(F.col("timestamp"))
     width = window_seconds * 1_000_000
-    base = df.select(*CONTENT_COLUMNS, "id", micros.alias("_us"))
+    base = df.select(*CONTENT_COLUMNS, "id", us.alias("_us"))
     later = base.withColumn("_bucket", F.floor(F.col("_us") / width))
     earlier = (base.withColumn("_b0", F.floor(F.col("_us") / width))
                    .withColumn("_bucket", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1)))

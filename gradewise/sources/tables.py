@@ -64,17 +64,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table, with its columns in the documented order and types.
 
     Columns are bound by name, so files whose columns come in another order
-    read the same. Casting to the declared types is a no-op for files written
+    read the same; a column the file lacks is left out. Casting to the declared types is a no-op for files written
     with them and widens compatible ones (for example int ids to bigint).
     """
     df = spark.read.parquet(table_path(data_dir, name))
     schema = SCHEMAS.get(name)
     if schema is None:
         return df
+    present = set(df.columns)
     cols = []
     for field in schema.split(", "):
         col_name, col_type = field.split(" ", 1)
-        cols.append(df[col_name].cast(col_type).alias(col_name))
+        if col_name in present:
+            cols.append(df[col_name].cast(col_type).alias(col_name))
     return df.select(*cols)
 
 
