@@ -24,7 +24,7 @@ def certainty_band(p: Column) -> Column:
 
 def _whole(v: Column) -> Column:
     """The value truncated toward zero, as decimal text."""
-    return F.try_cast(v, "bigint").cast("string")
+    return v.try_cast("bigint").cast("string")
 
 
 def reason_columns(feats: Mapping[str, Column], with_hours: Column | bool = True

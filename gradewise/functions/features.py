@@ -96,8 +96,9 @@ def vocabulary_lookup(value: Column, vocab: dict[str, int], default: Column | No
 
 
 def plain_number(text: Column) -> Column:
-    """Parse trimmed text that is a plain decimal number (sign, digits, optional
-    point and fraction) to double; anything else, commas included, is NULL."""
+    """Parse trimmed text that is a plain decimal number (optional sign, digits,
+    optional point with fraction digits) to double; anything else, a decimal
+    comma included, is NULL."""
     t = F.trim(text)
-    ok = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-    return F.when(ok, F.try_cast(t, "double"))
+    ok = t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+    return F.when(ok, t.try_cast("double"))

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint
+
 ORDER = ["claimed_at", "claim_id"]
 
 
@@ -117,7 +119,7 @@ def greedy_matching(candidates: DataFrame) -> DataFrame:
     """Claims accepted when taken in (claimed_at, claim_id) order, each needing a
     school and a username no earlier accepted claim holds (NULL usernames clash
     with nothing). Rounds of locally-first claims; see the module docstring."""
-    remaining = candidates.withColumn("_k", _order_key()).checkpoint(eager=True)
+    remaining = checkpoint(candidates.withColumn("_k", _order_key()))
     accepted_parts: list[DataFrame] = []
     while not remaining.isEmpty():
         org_min = remaining.groupBy(F.col("org_id").alias("_o")).agg(F.min("_k").alias("_om"))
@@ -126,19 +128,18 @@ def greedy_matching(candidates: DataFrame) -> DataFrame:
                              .agg(F.min("_k").alias("_um")))
         r = (remaining.join(org_min, remaining["org_id"] == org_min["_o"], "left")
                       .join(user_min, remaining["username"] == user_min["_u"], "left"))
-        winners = (r.filter((F.col("_k") == F.col("_om"))
-                            & (F.col("_um").isNull() | (F.col("_k") == F.col("_um"))))
-                    .select("claim_id", "claimed_at", "org_id", "username", "_k")
-                    .checkpoint(eager=True))
+        winners = checkpoint(
+            r.filter((F.col("_k") == F.col("_om"))
+                     & (F.col("_um").isNull() | (F.col("_k") == F.col("_um"))))
+             .select("claim_id", "claimed_at", "org_id", "username", "_k"))
         accepted_parts.append(winners.drop("_k"))
         taken_orgs = winners.select(F.col("org_id").alias("_to")).distinct()
         taken_users = (winners.filter(F.col("username").isNotNull())
                               .select(F.col("username").alias("_tu")).distinct())
-        remaining = (remaining.join(taken_orgs, remaining["org_id"] == taken_orgs["_to"],
-                                    "left_anti")
-                              .join(taken_users, remaining["username"] == taken_users["_tu"],
-                                    "left_anti")
-                              .checkpoint(eager=True))
+        remaining = checkpoint(
+            remaining.join(taken_orgs, remaining["org_id"] == taken_orgs["_to"], "left_anti")
+                     .join(taken_users, remaining["username"] == taken_users["_tu"],
+                           "left_anti"))
     if not accepted_parts:
         return candidates.limit(0)
     out = accepted_parts[0]

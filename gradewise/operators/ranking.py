@@ -25,13 +25,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id = partition index << 33 | position
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number"
                       ) -> DataFrame:
     """Add ``name`` = 1, 2, 3, ... following ``order`` (which should be total)."""
-    fixed = df.orderBy(*order).checkpoint(eager=True)
+    fixed = checkpoint(df.orderBy(*order))
     counts = (fixed.groupBy(F.spark_partition_id().alias("pid")).count()
                    .orderBy("pid").collect())
     offsets, running = [], 0

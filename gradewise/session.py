@@ -3,15 +3,16 @@
 Jobs that write tables (models, the prediction history, maintenance output)
 put them under the folder the cluster names in ``spark.checkpoint.dir``.
 That folder must be shared by all executors (HDFS, S3, a network mount);
-it is read from the session and never invented here.
+on a cluster it is read from the session and never invented here.
 """
 
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "gradewise",
@@ -32,6 +33,7 @@ def build_session(master: str | None = None, app_name: str = "gradewise",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -44,16 +46,20 @@ def build_session(master: str | None = None, app_name: str = "gradewise",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: jobs that persist state or cut lineage
-    need a folder every executor can reach, and a machine-local default
-    would lose data when an executor goes away.
+    On a cluster this raises when the session has none: jobs that persist
+    state or cut lineage need a folder every executor can reach, and a
+    machine-local default would lose data when an executor goes away. A
+    ``local[...]`` session runs on one machine, so there a fresh temporary
+    folder is shared by construction and is set as the checkpoint folder.
     """
-    base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        base = tempfile.mkdtemp(prefix="gradewise-checkpoints-")
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
@@ -70,3 +76,13 @@ def state_dir(spark: SparkSession, kind: str, data_dir: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job; results are never written over inputs."""
     return f"{shared_dir(spark)}/gradewise/runs/{job}/{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed it,
+    unlike a local checkpoint or a cache.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -79,7 +79,8 @@ def rows_of(values) -> list[tuple]:
                                            for x in r))
 
 
-def duck_rows(data_dir: str, sql: str) -> list[tuple]:
+def duck_raw(data_dir: str, sql: str) -> list[tuple]:
+    """Rows of a DuckDB query over the Parquet tables of ``data_dir``, unchanged."""
     import duckdb
 
     con = duckdb.connect()
@@ -87,7 +88,11 @@ def duck_rows(data_dir: str, sql: str) -> list[tuple]:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return rows_of(con.execute(sql).fetchall())
+    return con.execute(sql).fetchall()
+
+
+def duck_rows(data_dir: str, sql: str) -> list[tuple]:
+    return rows_of(duck_raw(data_dir, sql))
 
 
 def spark_rows(df) -> list[tuple]:
