@@ -351,38 +351,53 @@ CONTENT_COLUMNS = ["org_id", "username", "student_name", "class_level", "global_
                    "input_json", "result", "probability"]
 
 
-def duplicate_saves(spark: SparkSession, data_dir: str,
-                    window_seconds: int = DUPLICATE_WINDOW_SECONDS) -> DataFrame:
-    """Predictions saved again by a page replay: same content as a row with a smaller id
-    stamped between ``window_seconds`` before and the same instant.
+def duplicate_candidates(later: DataFrame, earlier: DataFrame,
+                         window_seconds: int = DUPLICATE_WINDOW_SECONDS) -> DataFrame:
+    """(id, original_id, seconds_after) for every pair of a ``later`` row and an
+    ``earlier`` row with equal content (NULL equal to NULL), a smaller id, and a
+    timestamp from ``window_seconds`` before up to the same instant.
 
     A time-bucketed equi-join: each row meets only rows of equal content in its
     own or the previous time bucket, so the join emits close-in-time pairs and
     never all pairs of a content group that repeats over months.
     """
-    df = _predictions(spark, data_dir).filter(F.col("timestamp").isNotNull())
-    us = micros(F.col("timestamp"))
     width = window_seconds * 1_000_000
-    base = df.select(*CONTENT_COLUMNS, "id", us.alias("_us"))
-    later = base.withColumn("_bucket", F.floor(F.col("_us") / width))
-    earlier = (base.withColumn("_b0", F.floor(F.col("_us") / width))
-                   .withColumn("_bucket", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1)))
-                   .select(*[F.col(c).alias(f"_e_{c}") for c in CONTENT_COLUMNS],
-                           F.col("id").alias("original_id"), F.col("_us").alias("_e_us"),
-                           F.col("_bucket").alias("_e_bucket")))
-    cond = later["_bucket"] == earlier["_e_bucket"]
+
+    def prepared(df: DataFrame) -> DataFrame:
+        return (df.filter(F.col("timestamp").isNotNull())
+                  .select(*CONTENT_COLUMNS, "id", micros(F.col("timestamp")).alias("_us")))
+
+    late = prepared(later).withColumn("_bucket", F.floor(F.col("_us") / width))
+    early = prepared(earlier)
+    early = (early.withColumn("_b0", F.floor(F.col("_us") / width))
+                  .withColumn("_bucket", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1)))
+                  .select(*[F.col(c).alias(f"_e_{c}") for c in CONTENT_COLUMNS],
+                          F.col("id").alias("original_id"), F.col("_us").alias("_e_us"),
+                          F.col("_bucket").alias("_e_bucket")))
+    cond = late["_bucket"] == early["_e_bucket"]
     for c in CONTENT_COLUMNS:
-        cond = cond & later[c].eqNullSafe(earlier[f"_e_{c}"])
-    cond = (cond & (earlier["original_id"] < later["id"])
-            & (earlier["_e_us"] <= later["_us"])
-            & (earlier["_e_us"] >= later["_us"] - width))
-    pairs = later.join(earlier, cond, "inner")
-    best = F.max_by(F.col("_e_us"), F.col("original_id"))
-    return (pairs.groupBy("id", "_us")
-                 .agg(F.max("original_id").alias("original_id"), best.alias("_orig_us"))
-                 .select("id", "original_id",
-                         F.floor((F.col("_us") - F.col("_orig_us")) / 1_000_000)
-                          .cast("bigint").alias("seconds_after")))
+        cond = cond & late[c].eqNullSafe(early[f"_e_{c}"])
+    cond = (cond & (early["original_id"] < late["id"]) & (early["_e_us"] <= late["_us"])
+            & (early["_e_us"] >= late["_us"] - width))
+    return late.join(early, cond, "inner").select(
+        "id", "original_id",
+        F.floor((F.col("_us") - F.col("_e_us")) / 1_000_000).cast("bigint").alias("seconds_after"))
+
+
+def closest_original(pairs: DataFrame) -> DataFrame:
+    """One row per duplicate: the largest earlier id, with its seconds_after."""
+    return (pairs.groupBy("id")
+                 .agg(F.max_by(F.struct("original_id", "seconds_after"), "original_id")
+                       .alias("_o"))
+                 .select("id", "_o.original_id", "_o.seconds_after"))
+
+
+def duplicate_saves(spark: SparkSession, data_dir: str,
+                    window_seconds: int = DUPLICATE_WINDOW_SECONDS) -> DataFrame:
+    """Predictions saved again by a page replay: same content as a row with a smaller id
+    stamped between ``window_seconds`` before and the same instant."""
+    df = _predictions(spark, data_dir)
+    return closest_original(duplicate_candidates(df, df, window_seconds))
 
 
 DUPLICATE_SAVES_SQL = """

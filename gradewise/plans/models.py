@@ -115,7 +115,8 @@ def default_name() -> Column:
              .otherwise(F.concat(F.lit("Student_"), (F.col("row_id") + 1).cast("string"))))
 
 
-def _history(spark: SparkSession, data_dir: str, kind: str) -> HistoryStore:
+def history_store(spark: SparkSession, data_dir: str, kind: str) -> HistoryStore:
+    """The history store of a data folder; ``kind`` keeps independent stores apart."""
     return HistoryStore(spark, state_dir(spark, kind, data_dir),
                         read_table(spark, data_dir, "predictions"), salt(spark))
 
@@ -125,41 +126,55 @@ def _saved_at(saved_at: str | None) -> Column:
     return timestamp_ntz(when)
 
 
-def score_roster_batches(spark: SparkSession, data_dir: str, saved_at: str | None = None,
-                         export: bool = True) -> DataFrame:
-    """Score every valid roster row with its class group's forest, explain it, give it
-    a stable student id, append it to the history once, and export it as CSV.
+def scored_roster_rows(spark: SparkSession, data_dir: str, roster_rows: DataFrame,
+                       folder: str, saved_at: str | None = None,
+                       models: FO.OutcomeModels | None = None) -> DataFrame:
+    """Bind, check, score and explain roster rows, ready to append to the history.
 
-    Rows failing validation go to a quarantine table instead. The probability is
-    rounded to 3 places (halves to even on the scaled value); the result and the
-    explanation use the unrounded probability.
+    Rows failing validation are written to ``folder``/quarantine instead. Scored
+    rows are stored in ``folder``/scored before anything else is derived from
+    them: forest scoring is the expensive step and is never recomputed, and
+    the explanation plan starts from a plain scan instead of the union of
+    three model outputs.
     """
-    models = outcome_models(spark, data_dir)
-    bound = bind_roster(read_table(spark, data_dir, "roster_rows"),
-                        read_table(spark, data_dir, "roster_batches"))
+    models = models or outcome_models(spark, data_dir)
+    bound = bind_roster(roster_rows, read_table(spark, data_dir, "roster_batches"))
     checked = validate_roster(bound)
-    folder = run_dir(spark, "score_roster_batches")
     write_table(checked.filter(F.col("problem_count") > 0), f"{folder}/quarantine")
     valid = roster_features(checked.filter(F.col("problem_count") == 0), models.vocabularies)
-    # Scored rows are stored before anything else is derived from them: forest
-    # scoring is the expensive step and is never recomputed, and the explanation
-    # plan starts from a plain scan instead of the union of three model outputs.
     scored = write_table(
         FO.score(valid, models).select("batch_id", "row_id", "username", "has_student_name",
                                        "student_name", "class_level", "class_group", "org_id",
                                        *ALL_FEATURES, "pass_probability"),
         f"{folder}/scored")
     p = F.col("pass_probability")
-    rows = scored.select(
+    return scored.select(
         "batch_id", "row_id", "username", default_name().alias("student_name"), "class_level",
         "class_group", features_json(F.col("class_group")).alias("input_json"), "org_id",
         F.when(p > 0.5, F.lit("Pass")).otherwise(F.lit("Fail")).alias("result"),
         (F.rint(p * 1000) / 1000).alias("probability"),
         explained(scored, p).alias("explanation"),
         _saved_at(saved_at).alias("timestamp"))
-    saved = _history(spark, data_dir, "history").append(rows)
-    out = saved.select("batch_id", "row_id", "student_name", "global_student_id", "result",
-                       "probability", "explanation")
+
+
+SCORED_COLUMNS = ["batch_id", "row_id", "student_name", "global_student_id", "result",
+                  "probability", "explanation"]
+
+
+def score_roster_batches(spark: SparkSession, data_dir: str, saved_at: str | None = None,
+                         export: bool = True) -> DataFrame:
+    """Score every valid roster row with its class group's forest, explain it, give it
+    a stable student id, append it to the history once, and export it as CSV.
+
+    Rows failing validation go to a quarantine table instead. The probability is
+    rounded to 3 places (halves to even on the scaled value); the result and the
+    explanation use the unrounded probability.
+    """
+    folder = run_dir(spark, "score_roster_batches")
+    rows = scored_roster_rows(spark, data_dir, read_table(spark, data_dir, "roster_rows"),
+                              folder, saved_at)
+    saved = history_store(spark, data_dir, "history").append(rows)
+    out = saved.select(*SCORED_COLUMNS)
     if export:
         export_csv(out, f"{folder}/export")
     return out
@@ -185,7 +200,7 @@ def append_prediction_history(spark: SparkSession, data_dir: str,
         F.when(p > 0.5, F.lit("Pass")).otherwise(F.lit("Fail")).alias("result"),
         p.alias("probability"), explained(feats, p).alias("explanation"),
         _saved_at(saved_at).alias("timestamp"))
-    saved = _history(spark, data_dir, "history-standin").append(rows)
+    saved = history_store(spark, data_dir, "history-standin").append(rows)
     return saved.select("batch_id", "row_id", "id", "global_student_id", "student_name",
                         "org_id", "class_level", "result", "probability")
 
