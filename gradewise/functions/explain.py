@@ -107,3 +107,14 @@ def features_from_map(m: Column, names) -> dict[str, Column]:
 
 EXPLAINED_FEATURES = ["math_score", "english_score", "weekly_self_study_hours",
                       "extracurricular_activities", "absence_days"]
+
+
+def explained_struct(input_json: Column) -> Column:
+    """The features the explanation rules read, parsed once into a typed struct
+    (an absent key, or a value that is not a number, reads as NULL)."""
+    ddl = ", ".join(f"{f}: double" for f in EXPLAINED_FEATURES)
+    return F.from_json(input_json, f"struct<{ddl}>", {"mode": "PERMISSIVE"})
+
+
+def struct_features(col_name: str) -> dict[str, Column]:
+    return {f: F.col(f"{col_name}.{f}") for f in EXPLAINED_FEATURES}

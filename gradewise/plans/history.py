@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.explain import (EXPLAINED_FEATURES, certainty_band, explanation_text,
-                                 features_from_map, json_features, reason_columns)
+from ..functions.explain import (certainty_band, explained_struct, explanation_text,
+                                 json_features, reason_columns, struct_features)
 from ..functions.time import micros
 from ..operators.latest import latest_per_key
 from ..operators.ranking import global_row_number, row_number_within
@@ -170,9 +170,9 @@ def students_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked per school by probability ascending (ties by id, NULL probability last)."""
     latest = _latest_students(spark, data_dir, ["result", "probability", "input_json"])
     failing = latest.filter(F.col("result") == "Fail")
-    feats = features_from_map(json_features(F.col("input_json")), EXPLAINED_FEATURES)
-    _, negatives = reason_columns(feats)
-    failing = failing.withColumn("negatives", negatives)
+    failing = _with_features(failing)
+    _, negatives = reason_columns(struct_features("_f"))
+    failing = failing.withColumn("negatives", negatives).drop("_f")
     ranked = row_number_within(failing, ["org_id"],
                                [F.col("probability").asc_nulls_last(), F.col("id").asc()],
                                "rank")
@@ -419,8 +419,9 @@ GROUP BY a.id
 
 # --------------------------------------------------------------------------- explanations
 
-def _features(m) -> dict:
-    return features_from_map(m, EXPLAINED_FEATURES)
+def _with_features(df: DataFrame) -> DataFrame:
+    """Adds ``_f``: the stored features the rules read, parsed once per row."""
+    return df.withColumn("_f", explained_struct(F.col("input_json")))
 
 
 def certainty_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,34 +443,43 @@ FROM predictions
 
 def reason_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered positive and negative reasons of each prediction, from its stored features."""
-    df = _predictions(spark, data_dir)
-    positives, negatives = reason_columns(_features(json_features(F.col("input_json"))))
+    df = _with_features(_predictions(spark, data_dir).select("id", "input_json"))
+    positives, negatives = reason_columns(struct_features("_f"))
     return df.select("id", positives.alias("positives"), negatives.alias("negatives"))
 
 
 def expected_explanations(df: DataFrame) -> DataFrame:
     """Adds ``expected``: the explanation the current rules write for each row with a
     result and a probability (NULL otherwise)."""
-    positives, negatives = reason_columns(_features(json_features(F.col("input_json"))))
+    df = _with_features(df)
+    positives, negatives = reason_columns(struct_features("_f"))
     text = explanation_text(F.col("result") == "Pass", F.col("probability"), positives,
                             negatives)
     ok = F.col("result").isNotNull() & F.col("probability").isNotNull()
-    return df.withColumn("expected", F.when(ok, text))
+    return df.withColumn("expected", F.when(ok, text)).drop("_f")
 
 
 def explanation_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain-language explanation of every prediction with a result and probability."""
     df = _predictions(spark, data_dir).filter(
         F.col("result").isNotNull() & F.col("probability").isNotNull())
-    return expected_explanations(df).select("id", F.col("expected").alias("explanation"))
+    return expected_explanations(df.select("id", "result", "probability", "input_json")).select(
+        "id", F.col("expected").alias("explanation"))
 
 
 def explanation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions whose stored explanation differs from what the current rules write."""
-    df = expected_explanations(_predictions(spark, data_dir))
-    return (df.filter(~F.col("explanation").eqNullSafe(F.col("expected")))
-              .select("id", "org_id", "timestamp", F.col("explanation").alias("stored"),
-                      "expected"))
+    df = expected_explanations(_predictions(spark, data_dir).select(
+        "id", "org_id", "timestamp", "result", "probability", "input_json", "explanation"))
+    # The differing rows are emitted by exploding a zero-or-one element array in
+    # the same projection that writes the text: a filter on ``expected`` would be
+    # pushed below that projection and evaluate the whole text twice per row.
+    row = F.struct("id", "org_id", "timestamp", F.col("explanation").alias("stored"),
+                   "expected")
+    differs = ~F.col("explanation").eqNullSafe(F.col("expected"))
+    return (df.select(F.explode(F.when(differs, F.array(row)).otherwise(F.array()))
+                       .alias("_r"))
+              .select("_r.*"))
 
 
 def subject_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
