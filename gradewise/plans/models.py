@@ -157,6 +157,14 @@ def scored_roster_rows(spark: SparkSession, data_dir: str, roster_rows: DataFram
         _saved_at(saved_at).alias("timestamp"))
 
 
+PREVIEW_ROWS = 200
+
+
+def batch_preview(scored: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ``rows`` scored rows of a batch in file order (a top-k, not a full sort)."""
+    return scored.orderBy("batch_id", "row_id").limit(rows)
+
+
 SCORED_COLUMNS = ["batch_id", "row_id", "student_name", "global_student_id", "result",
                   "probability", "explanation"]
 

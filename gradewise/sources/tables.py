@@ -82,3 +82,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
+
+
+def create_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Create every stored table as an empty Parquet dataset under ``folder`` unless it
+    already exists; safe to repeat. Returns the tables created."""
+    created = []
+    for name in SCHEMAS:
+        path = table_path(folder, name)
+        try:
+            spark.read.parquet(path).schema
+            continue
+        except Exception:
+            pass
+        empty_table(spark, name).write.mode("ignore").parquet(path)
+        created.append(name)
+    return created
