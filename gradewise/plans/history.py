@@ -314,7 +314,9 @@ def student_id_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import Window
 
     identity = ["org_id", "student_name", "class_level"]
-    pairs = (_predictions(spark, data_dir)
+    # Rows without a global id count toward neither check, and are left out before
+    # the per-id window so they never form one large partition.
+    pairs = (_predictions(spark, data_dir).filter(F.col("global_student_id").isNotNull())
              .groupBy(*identity, "global_student_id").agg(F.count(F.lit(1)).alias("rows")))
     # pairs holds one row per distinct (identity, id): counting within a window
     # over it counts distinct values, on a table already reduced by the aggregate.
