@@ -1,7 +1,7 @@
-"""Ordered sign-up claims, judged as if handled one at a time, but computed in bulk.
+"""Ordered sign-up claims, decided as if handled one at a time, but computed in bulk.
 
 Claims are handled in (claimed_at, claim_id) order, and each outcome depends
-on what earlier claims did. Both jobs are rewritten so no task ever walks the
+on what earlier claims did. Both jobs are written so no task ever walks the
 claims one by one:
 
 * Invites: an invite is used up by the first claim that finds it neither used
@@ -53,18 +53,18 @@ def invite_outcomes(claims: DataFrame, invites: DataFrame, users: DataFrame) ->
     # The consumer of an invite: its first claim that finds it unused and unexpired.
     consumers = (matched.filter(fresh).groupBy(F.col("invite_id").alias("_cinv"))
                         .agg(F.min(_order_key()).alias("_consumer")))
-    judged = matched.join(consumers, matched["invite_id"] == consumers["_cinv"], "left")
+    decided = matched.join(consumers, matched["invite_id"] == consumers["_cinv"], "left")
     me = _order_key()
     is_consumer = F.col("_consumer").isNotNull() & (me == F.col("_consumer"))
     after_consumer = F.col("_consumer").isNotNull() & (me > F.col("_consumer"))
     known_users = (users.select(F.col("username").alias("_existing"))
                         .filter(F.col("_existing").isNotNull()).distinct())
-    judged = judged.join(known_users, judged["username"] == known_users["_existing"], "left")
+    decided = decided.join(known_users, decided["username"] == known_users["_existing"], "left")
     # Among consumers whose username is free, the first per username creates the account.
     free = is_consumer & F.col("_existing").isNull() & F.col("username").isNotNull()
-    firsts = (judged.filter(free).groupBy(F.col("username").alias("_fu"))
+    firsts = (decided.filter(free).groupBy(F.col("username").alias("_fu"))
                     .agg(F.min(_order_key()).alias("_first")))
-    judged = judged.join(firsts, judged["username"] == firsts["_fu"], "left")
+    decided = decided.join(firsts, decided["username"] == firsts["_fu"], "left")
     added = is_consumer & (
         F.col("username").isNull()
         | (F.col("_existing").isNull() & (me == F.col("_first"))))
@@ -73,7 +73,7 @@ def invite_outcomes(claims: DataFrame, invites: DataFrame, users: DataFrame) ->
                 .when(~is_consumer, F.lit("expired"))
                 .when(added, F.lit("added"))
                 .otherwise(F.lit("username_taken")))
-    return judged.select(*claims.columns, "invite_id", "invite_role", "invite_subject",
+    return decided.select(*claims.columns, "invite_id", "invite_role", "invite_subject",
                          "invite_org_id", outcome.alias("outcome"))
 
 

@@ -123,6 +123,7 @@ def test_admin_seat_chain_of_conflicts(spark):
 
 
 def test_expired_invite_is_not_used_up(spark):
+    # Tokens, e-mail addresses and user names below are made up for the test.
     import datetime as dt
     t = dt.datetime(2024, 1, 1)
     invites = spark.createDataFrame([(7, "TOKEN1", "a@x.org", "teacher", None, 1, 0,
@@ -138,3 +139,19 @@ def test_expired_invite_is_not_used_up(spark):
     users = spark.createDataFrame([], "username string, role string, org_id bigint")
     got = {r.claim_id: r.outcome for r in invite_outcomes(claims, invites, users).collect()}
     assert got == {1: "used", 2: "added", 3: "no_match"}
+
+
+def test_add_users_first_writer_wins(spark):
+    # User names below are made up for the test.
+    users = spark.createDataFrame([(1, "ann", "teacher", "Math", 1)],
+                                  "id bigint, username string, role string, subject string, "
+                                  "org_id bigint")
+    orgs = spark.createDataFrame([(1,)], "id bigint")
+    new = spark.createDataFrame([
+        (2, "bob", "teacher", None, 1), (3, "bob", "admin", None, 1), (4, "ann", "admin", None, 1),
+        (5, "cy", "janitor", None, 1), (6, "dee", None, None, None), (7, "eve", "admin", None, 9)],
+        "id bigint, username string, role string, subject string, org_id bigint")
+    nxt, rejected = M.add_users(users, new, orgs)
+    assert sorted(r.id for r in nxt.collect()) == [1, 2, 6]
+    assert {r.id: r.reason for r in rejected.collect()} == {
+        3: "username_taken", 4: "username_taken", 5: "bad_role", 7: "unknown_org"}
