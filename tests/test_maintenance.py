@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same
 from gradewise.operators.claims import admin_seat_outcomes, invite_outcomes
