@@ -112,31 +112,49 @@ def platform_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     totals: row counts of organizations, users and predictions; result and
     role: counts per value (NULL is its own label); org: predictions per
     school, 0 when none, schools sharing a name kept apart by id.
+
+    Predictions, the largest table, are scanned once: one grouping-sets
+    aggregate yields the total, the per-result and the per-school counts.
     """
     orgs = _t(spark, data_dir, "organizations")
     users = _t(spark, data_dir, "users")
-    preds = _t(spark, data_dir, "predictions")
+    preds = _t(spark, data_dir, "predictions").select("result", "org_id")
     no_org = F.lit(None).cast("bigint")
 
+    pred_counts = (preds.groupingSets([[], ["result"], ["org_id"]], "result", "org_id")
+                        .agg(F.count(F.lit(1)).alias("value"),
+                             F.grouping_id().alias("_set")))
+    # grouping_id bits: result is bit 1, org_id bit 0; a set bit means "not grouped".
+    section = (F.when(F.col("_set") == 3, F.lit("totals"))
+                .when(F.col("_set") == 1, F.lit("result")).otherwise(F.lit("org")))
+    pred_rows = pred_counts.select(
+        section.alias("_section"),
+        F.when(F.col("_set") == 3, F.lit("predictions")).otherwise(F.col("result"))
+         .alias("_label"),
+        F.when(F.col("_set") == 2, F.col("org_id")).alias("_org"), F.col("value").alias("_n"))
+    # The aggregate is used once: per-school rows meet their school in a full outer
+    # join (schools without predictions get 0; predictions of missing schools drop
+    # out of the org section), and the other sections pass through unmatched.
+    o = orgs.select(F.col("id").alias("_id"), "org_name")
+    joined = pred_rows.join(o, (F.col("_section") == "org") & (F.col("_org") == F.col("_id")),
+                            "full_outer")
+    from_orgs = F.col("_id").isNotNull()
+    pred_part = joined.filter(from_orgs | (F.col("_section") != "org")).select(
+        F.when(from_orgs, F.lit("org")).otherwise(F.col("_section")).alias("section"),
+        F.when(from_orgs, F.col("org_name")).otherwise(F.col("_label")).alias("label"),
+        F.when(from_orgs, F.col("_id")).otherwise(no_org).alias("org_id"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("value"))
+
     def total(df: DataFrame, label: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("value")).select(
             F.lit("totals").alias("section"), F.lit(label).alias("label"),
             no_org.alias("org_id"), "value")
 
-    results = preds.groupBy("result").agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("result").alias("section"), F.col("result").alias("label"), no_org.alias("org_id"),
-        "value")
     roles = users.groupBy("role").agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("role").alias("section"), F.col("role").alias("label"), no_org.alias("org_id"),
         "value")
-    per_org = preds.groupBy(F.col("org_id").alias("_p_org")).agg(F.count(F.lit(1)).alias("_n"))
-    org_rows = (orgs.join(per_org, orgs["id"] == per_org["_p_org"], "left")
-                    .select(F.lit("org").alias("section"), F.col("org_name").alias("label"),
-                            F.col("id").alias("org_id"),
-                            F.coalesce("_n", F.lit(0)).cast("bigint").alias("value")))
     return (total(orgs, "organizations").unionByName(total(users, "users"))
-            .unionByName(total(preds, "predictions")).unionByName(results)
-            .unionByName(roles).unionByName(org_rows))
+            .unionByName(roles).unionByName(pred_part))
 
 
 PLATFORM_DASHBOARD_SQL = """
