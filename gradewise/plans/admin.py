@@ -184,20 +184,35 @@ SCHOOL_REFERENCES = [
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (table, column) holding a school id: rows and distinct values pointing at
-    no existing school, and rows with NULL there; one row per pair, zeros included."""
-    known = _t(spark, data_dir, "organizations").select(
-        F.col("id").alias("_known_id")).distinct()
-    parts = []
+    no existing school, and rows with NULL there; one row per pair, zeros included.
+
+    Each table is read once: all of its school columns are checked in one global
+    aggregate (which always yields a row), then unstacked to one row per column.
+    """
+    known = _t(spark, data_dir, "organizations").select(F.col("id").alias("_known")).distinct()
+    columns_of: dict[str, list[str]] = {}
     for table, column in SCHOOL_REFERENCES:
-        ref = _t(spark, data_dir, table).select(F.col(column).alias("_ref"))
-        flagged = ref.join(known, ref["_ref"] == known["_known_id"], "left")
-        orphan = F.col("_ref").isNotNull() & F.col("_known_id").isNull()
-        parts.append(flagged.agg(
-            F.count(F.when(orphan, 1)).alias("orphan_rows"),
-            F.countDistinct(F.when(orphan, F.col("_ref"))).alias("orphan_ids"),
-            F.count(F.when(F.col("_ref").isNull(), 1)).alias("null_rows"),
-        ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                 "orphan_rows", "orphan_ids", "null_rows"))
+        columns_of.setdefault(table, []).append(column)
+    parts = []
+    for table, columns in columns_of.items():
+        df = _t(spark, data_dir, table).select(*columns)
+        for c in columns:
+            k = known.select(F.col("_known").alias(f"_k_{c}"))
+            df = df.join(k, df[c] == k[f"_k_{c}"], "left")
+        aggs = []
+        for c in columns:
+            orphan = F.col(c).isNotNull() & F.col(f"_k_{c}").isNull()
+            aggs += [F.count(F.when(orphan, 1)).alias(f"{c}__rows"),
+                     F.countDistinct(F.when(orphan, F.col(c))).alias(f"{c}__ids"),
+                     F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__nulls")]
+        stacked = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                     F.col(f"{c}__rows").alias("orphan_rows"),
+                                     F.col(f"{c}__ids").alias("orphan_ids"),
+                                     F.col(f"{c}__nulls").alias("null_rows"))
+                            for c in columns])
+        parts.append(df.agg(*aggs).select(F.lit(table).alias("table_name"),
+                                          F.explode(stacked).alias("_c"))
+                       .select("table_name", "_c.*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
