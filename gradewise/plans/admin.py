@@ -132,6 +132,10 @@ def platform_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("_set") == 3, F.lit("predictions")).otherwise(F.col("result"))
          .alias("_label"),
         F.when(F.col("_set") == 2, F.col("org_id")).alias("_org"), F.col("value").alias("_n"))
+    # An empty table has no groups, not even a total; a zero added to the total gives one.
+    none = spark.createDataFrame([("totals", "predictions", None, 0)], pred_rows.schema)
+    pred_rows = (pred_rows.unionByName(none).groupBy("_section", "_label", "_org")
+                          .agg(F.sum("_n").alias("_n")))
     # The aggregate is used once: per-school rows meet their school in a full outer
     # join (schools without predictions get 0; predictions of missing schools drop
     # out of the org section), and the other sections pass through unmatched.
@@ -186,8 +190,8 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (table, column) holding a school id: rows and distinct values pointing at
     no existing school, and rows with NULL there; one row per pair, zeros included.
 
-    Each table is read once: all of its school columns are checked in one global
-    aggregate (which always yields a row), then unstacked to one row per column.
+    Each table is read once and counted per school before it meets the schools, so
+    the largest school is one row of that join.
     """
     known = _t(spark, data_dir, "organizations").select(F.col("id").alias("_known")).distinct()
     columns_of: dict[str, list[str]] = {}
@@ -195,24 +199,20 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         columns_of.setdefault(table, []).append(column)
     parts = []
     for table, columns in columns_of.items():
-        df = _t(spark, data_dir, table).select(*columns)
-        for c in columns:
-            k = known.select(F.col("_known").alias(f"_k_{c}"))
-            df = df.join(k, df[c] == k[f"_k_{c}"], "left")
-        aggs = []
-        for c in columns:
-            orphan = F.col(c).isNotNull() & F.col(f"_k_{c}").isNull()
-            aggs += [F.count(F.when(orphan, 1)).alias(f"{c}__rows"),
-                     F.countDistinct(F.when(orphan, F.col(c))).alias(f"{c}__ids"),
-                     F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__nulls")]
-        stacked = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                     F.col(f"{c}__rows").alias("orphan_rows"),
-                                     F.col(f"{c}__ids").alias("orphan_ids"),
-                                     F.col(f"{c}__nulls").alias("null_rows"))
-                            for c in columns])
-        parts.append(df.agg(*aggs).select(F.lit(table).alias("table_name"),
-                                          F.explode(stacked).alias("_c"))
-                       .select("table_name", "_c.*"))
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("org"))
+                          for c in columns])
+        counts = (_t(spark, data_dir, table).select(F.inline(cells))
+                  .groupBy("column_name", "org").agg(F.count(F.lit(1)).alias("n")))
+        none = spark.createDataFrame([(c, None, 0) for c in columns], counts.schema)
+        orphan = F.col("org").isNotNull() & F.col("_known").isNull()
+        parts.append(counts.unionByName(none)
+                     .join(known, F.col("org") == F.col("_known"), "left")
+                     .groupBy("column_name")
+                     .agg(F.sum(F.when(orphan, F.col("n")).otherwise(0)).alias("orphan_rows"),
+                          F.count(F.when(orphan, 1)).alias("orphan_ids"),
+                          F.sum(F.when(F.col("org").isNull(), F.col("n")).otherwise(0))
+                           .alias("null_rows"))
+                     .select(F.lit(table).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

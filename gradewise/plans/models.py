@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.explain import explanation_text, json_features, reason_columns
@@ -20,13 +20,15 @@ from ..operators.history_store import HistoryStore
 from ..session import run_dir, state_dir
 from ..sources.roster import bind_roster, validate_roster
 from ..sources.sinks import export_csv, write_table
-from ..sources.tables import read_table
+from ..sources.tables import fingerprint, read_table
 
 ALL_FEATURES = list(dict.fromkeys(f for g in GROUPS for f in GROUP_FEATURES[g]))
 
 
 def models_dir(spark: SparkSession, data_dir: str) -> str:
-    return state_dir(spark, "models", data_dir)
+    """Where the models of the training file as it is now are kept; a changed file has
+    a folder of its own, so it is trained anew."""
+    return f"{state_dir(spark, 'models', data_dir)}/{fingerprint(spark, data_dir, 'students')}"
 
 
 def outcome_models(spark: SparkSession, data_dir: str) -> FO.OutcomeModels:
@@ -157,14 +159,6 @@ def scored_roster_rows(spark: SparkSession, data_dir: str, roster_rows: DataFram
         _saved_at(saved_at).alias("timestamp"))
 
 
-PREVIEW_ROWS = 200
-
-
-def batch_preview(scored: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first ``rows`` scored rows of a batch in file order (a top-k, not a full sort)."""
-    return scored.orderBy("batch_id", "row_id").limit(rows)
-
-
 SCORED_COLUMNS = ["batch_id", "row_id", "student_name", "global_student_id", "result",
                   "probability", "explanation"]
 
@@ -188,6 +182,20 @@ def score_roster_batches(spark: SparkSession, data_dir: str, saved_at: str | Non
     return out
 
 
+PREVIEW_ROWS = 200
+
+
+def batch_preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ``rows`` scored rows of every uploaded file, in file order, as
+    :func:`score_roster_batches` saves them. Files without a scored row give none."""
+    scored = score_roster_batches(spark, data_dir, export=False)
+    in_file = Window.partitionBy("batch_id").orderBy("row_id")
+    return (scored.withColumn("position", F.row_number().over(in_file))
+                  .where(F.col("position") <= rows)
+                  .select("batch_id", "position", "row_id", "student_name", "result",
+                          "probability", "explanation"))
+
+
 def append_prediction_history(spark: SparkSession, data_dir: str,
                               saved_at: str | None = None) -> DataFrame:
     """Append every roster row to the history with a stand-in score, exercising the

@@ -46,19 +46,22 @@ def build_session(master: str | None = None, app_name: str = "gradewise",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this raises when the session has none: jobs that persist
+    This is the folder as configured, so a later session finds what an earlier one
+    saved; the session's own checkpoints go to a subfolder that Spark names anew
+    each time. On a cluster this raises when the session has none: jobs that persist
     state or cut lineage need a folder every executor can reach, and a
     machine-local default would lose data when an executor goes away. A
     ``local[...]`` session runs on one machine, so there a fresh temporary
     folder is shared by construction and is set as the checkpoint folder.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="gradewise-checkpoints-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base.rstrip("/")
 

@@ -7,7 +7,9 @@ and pushes filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Typed schemas of the stored tables (Spark DDL).
 SCHEMAS = {
@@ -84,6 +86,25 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job may not have written yet: no rows while ``path`` does not
+    exist. Any other failure is raised, so a storage fault never looks like no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Changes whenever a file of the table is added, removed or written again."""
+    files = spark.read.parquet(table_path(data_dir, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38, 0)"))).first()[0]
+    return f"{int(total or 0) % (1 << 64):016x}"
+
+
 def create_tables(spark: SparkSession, folder: str) -> list[str]:
     """Create every stored table as an empty Parquet dataset under ``folder`` unless it
     already exists; safe to repeat. Returns the tables created."""
@@ -93,8 +114,9 @@ def create_tables(spark: SparkSession, folder: str) -> list[str]:
         try:
             spark.read.parquet(path).schema
             continue
-        except Exception:
-            pass
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
         empty_table(spark, name).write.mode("ignore").parquet(path)
         created.append(name)
     return created

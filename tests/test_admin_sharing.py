@@ -89,3 +89,17 @@ def test_grants_give_each_prediction_once(spark, tmp_path):
     ).write.parquet(str(tmp_path / "predictions.parquet"))
     out = S.shared_student_records(spark, str(tmp_path))
     assert sorted(r.id for r in out.collect()) == [1, 2, 3]
+
+
+def test_dashboard_of_an_empty_history(spark, small_dir, tmp_path):
+    import os
+
+    for name in os.listdir(small_dir):
+        if name != "predictions.parquet":
+            os.symlink(os.path.join(small_dir, name), tmp_path / name)
+    spark.read.parquet(f"{small_dir}/predictions.parquet").limit(0).write.parquet(
+        str(tmp_path / "predictions.parquet"))
+    from gradewise.plans.admin import platform_dashboard
+    totals = {r.label: r.value for r in platform_dashboard(spark, str(tmp_path))
+              .where("section = 'totals'").collect()}
+    assert totals["predictions"] == 0 and set(totals) == {"organizations", "users", "predictions"}

@@ -148,9 +148,11 @@ def test_add_users_first_writer_wins(spark):
     orgs = spark.createDataFrame([(1,)], "id bigint")
     new = spark.createDataFrame([
         (2, "bob", "teacher", None, 1), (3, "bob", "admin", None, 1), (4, "ann", "admin", None, 1),
-        (5, "cy", "janitor", None, 1), (6, "dee", None, None, None), (7, "eve", "admin", None, 9)],
+        (5, "cy", "janitor", None, 1), (6, "dee", None, None, None), (7, "eve", "admin", None, 9),
+        (8, None, None, None, 1), (9, None, "admin", None, 1), (10, "eve", "admin", None, 1),
+        (11, "eve", None, None, 9), (12, "cy", None, None, None)],
         "id bigint, username string, role string, subject string, org_id bigint")
-    nxt, rejected = M.add_users(users, new, orgs)
-    assert sorted(r.id for r in nxt.collect()) == [1, 2, 6]
-    assert {r.id: r.reason for r in rejected.collect()} == {
-        3: "username_taken", 4: "username_taken", 5: "bad_role", 7: "unknown_org"}
+    got = {r.id: r.outcome for r in M.add_users(spark, users, new, orgs).collect()}
+    assert got == {2: "added", 3: "username_taken", 4: "username_taken", 5: "bad_role", 6: "added",
+                   7: "unknown_org", 8: "added", 9: "added", 10: "added", 11: "username_taken",
+                   12: "added"}

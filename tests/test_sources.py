@@ -44,3 +44,29 @@ def test_create_tables_is_safe_to_repeat(spark, tmp_path):
     ).write.mode("append").parquet(os.path.join(tmp_path, "organizations.parquet"))
     assert create_tables(spark, str(tmp_path)) == []
     assert read_table(spark, str(tmp_path), "organizations").count() == 1
+
+
+def test_state_outlives_a_session(spark):
+    """Saved state lies in the configured folder, not in the session's own subfolder."""
+    from gradewise.session import state_dir
+    assert state_dir(spark, "models", "/data").startswith(
+        spark.conf.get("spark.checkpoint.dir").rstrip("/") + "/gradewise/")
+
+
+def test_a_changed_table_has_another_fingerprint(spark, tmp_path):
+    from gradewise.sources.tables import fingerprint
+    spark.range(5).write.parquet(str(tmp_path / "students.parquet"))
+    first = fingerprint(spark, str(tmp_path), "students")
+    assert fingerprint(spark, str(tmp_path), "students") == first
+    spark.range(5).write.mode("append").parquet(str(tmp_path / "students.parquet"))
+    assert fingerprint(spark, str(tmp_path), "students") != first
+
+
+def test_only_missing_tables_read_as_empty(spark, tmp_path):
+    import pytest
+
+    from gradewise.sources.tables import read_or_empty
+    assert read_or_empty(spark, str(tmp_path / "none"), "id bigint").count() == 0
+    (tmp_path / "bad.parquet").write_text("made up for the test: no Parquet file")
+    with pytest.raises(Exception):
+        read_or_empty(spark, str(tmp_path / "bad.parquet"), "id bigint").count()
