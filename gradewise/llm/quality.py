@@ -131,11 +131,14 @@ def judge(docs: DataFrame, ratio: list[float], threshold: float = THRESHOLD) ->
         repeated_lines(text).cast("bigint").alias("n_dup_lines"),
         repeated_words(w).cast("bigint").alias("n_repeat_words"),
         ratio_score(w, ratio).alias("score")))
-    failed = ((F.col("quality.n_words") < 50)
-              | (100 * F.col("quality.n_repeat_words") > 50 * F.col("quality.n_words")))
-    return (docs.withColumn("quality", counts)
-                .withColumn("quality", F.col("quality").withField("base_failed", failed)
-                            .withField("kept", ~failed & (F.col("quality.score") >= threshold))))
+
+    def verdict(quality: Column) -> Column:
+        failed = ((quality["n_words"] < 50)
+                  | (100 * quality["n_repeat_words"] > 50 * quality["n_words"]))
+        return (quality.withField("base_failed", failed)
+                       .withField("kept", ~failed & (quality["score"] >= threshold)))
+
+    return docs.withColumn("quality", let(counts, verdict))
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
