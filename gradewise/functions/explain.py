@@ -97,12 +97,10 @@ def explanation_text(passed: Column, p: Column, positives: Column, negatives: Co
 
 
 def json_features(input_json: Column) -> Column:
-    """Stored feature JSON as ``map<string,double>``; unparseable text gives NULL."""
-    return F.from_json(input_json, "map<string,double>", {"mode": "PERMISSIVE"})
-
-
-def features_from_map(m: Column, names) -> dict[str, Column]:
-    return {n: F.try_element_at(m, F.lit(n)) for n in names}
+    """Stored feature JSON as ``map<string,double>``. A value that is not a number is NULL
+    and leaves the others as they are; text that is no JSON object gives NULL."""
+    values = F.from_json(input_json, "map<string,string>", {"mode": "PERMISSIVE"})
+    return F.transform_values(values, lambda _, value: value.try_cast("double"))
 
 
 EXPLAINED_FEATURES = ["math_score", "english_score", "weekly_self_study_hours",

@@ -65,3 +65,22 @@ def row_number_within(df: DataFrame, groups: Sequence[str], order: Sequence[Colu
     return (numbered.join(starts, cond, "inner")
                     .withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("bigint"))
                     .drop("_gpos", "_start", *[f"_g_{g}" for g in groups]))
+
+
+def with_previous(df: DataFrame, groups: Sequence[str], order: Sequence[str],
+                  columns: Sequence[str]) -> DataFrame:
+    """Add ``previous``: ``columns`` of the row before it in its group, as a struct, and
+    NULL for a group's first row. NULL group values form a group of their own.
+
+    Rows are numbered globally and joined to themselves on the next number. That
+    number is unique, so a group with a huge history never lands in one task.
+    """
+    numbered = global_row_number(df, [F.col(c).asc_nulls_first() for c in [*groups, *order]],
+                                 "_pos")
+    group = F.struct(*groups)
+    before = numbered.select((F.col("_pos") + 1).alias("_next"), group.alias("_group"),
+                             F.struct(*columns).alias("_before"))
+    return (numbered.join(before, F.col("_pos") == F.col("_next"), "left")
+                    .withColumn("previous", F.when(group.eqNullSafe(F.col("_group")),
+                                                   F.col("_before")))
+                    .drop("_pos", "_next", "_group", "_before"))

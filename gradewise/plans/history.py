@@ -15,7 +15,7 @@ from ..functions.explain import (certainty_band, explained_struct, explanation_t
                                  json_features, reason_columns, struct_features)
 from ..functions.time import micros
 from ..operators.latest import latest_per_key
-from ..operators.ranking import global_row_number, row_number_within
+from ..operators.ranking import row_number_within, with_previous
 from ..sources.sinks import export_csv
 from ..sources.tables import PREDICTION_COLUMNS, read_table
 from ..session import run_dir
@@ -165,11 +165,15 @@ FROM latest GROUP BY class_level
 """
 
 
+def failing_students(spark: SparkSession, data_dir: str, cols) -> DataFrame:
+    """Each student's latest prediction, with ``cols``, where its result is Fail."""
+    return _latest_students(spark, data_dir, ["result", *cols]).filter(F.col("result") == "Fail")
+
+
 def students_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students whose latest prediction is Fail, with the negative reasons behind it,
     ranked per school by probability ascending (ties by id, NULL probability last)."""
-    latest = _latest_students(spark, data_dir, ["result", "probability", "input_json"])
-    failing = latest.filter(F.col("result") == "Fail")
+    failing = failing_students(spark, data_dir, ["probability", "input_json"])
     failing = _with_features(failing)
     _, negatives = reason_columns(struct_features("_f"))
     failing = failing.withColumn("negatives", negatives).drop("_f")
@@ -216,33 +220,15 @@ FROM predictions WHERE timestamp IS NOT NULL GROUP BY 1, 2
 
 def result_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per student: predictions, Fail->Pass and Pass->Fail changes between consecutive
-    predictions (by timestamp, ties by id), and the first and last result.
-
-    Consecutive pairs come from a global numbering of the rows sorted by
-    student then time, joined to itself on ``position + 1``: a join on a
-    unique key, so a student with a huge history never lands in one task.
-    """
+    predictions (by timestamp, ties by id), and the first and last result."""
     df = _predictions(spark, data_dir).select(*STUDENT_KEY, "timestamp", "id", "result")
-    order = [F.col(c).asc_nulls_first() for c in STUDENT_KEY] + [
-        F.col("timestamp").asc_nulls_first(), F.col("id").asc()]
-    numbered = global_row_number(df, order, "_pos")
-    prev = numbered.select(*[F.col(c).alias(f"_p_{c}") for c in STUDENT_KEY],
-                           F.col("result").alias("_p_result"),
-                           (F.col("_pos") + 1).alias("_next"))
-    same = None
-    for c in STUDENT_KEY:
-        cond = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
-        same = cond if same is None else same & cond
-    paired = (numbered.join(prev, numbered["_pos"] == prev["_next"], "left")
-                      .withColumn("_prev_result", F.when(same, F.col("_p_result")))
-                      .withColumn("_has_prev", F.coalesce(same, F.lit(False))))
+    paired = with_previous(df, STUDENT_KEY, ["timestamp", "id"], ["result"])
+    before, now = F.col("previous.result"), F.col("result")
     order_key = F.struct(F.col("timestamp").isNotNull(), F.col("timestamp"), F.col("id"))
     return (paired.groupBy(*STUDENT_KEY)
                   .agg(F.count(F.lit(1)).alias("predictions"),
-                       F.count(F.when(F.col("_has_prev") & (F.col("_prev_result") == "Fail")
-                                      & (F.col("result") == "Pass"), 1)).alias("fail_to_pass"),
-                       F.count(F.when(F.col("_has_prev") & (F.col("_prev_result") == "Pass")
-                                      & (F.col("result") == "Fail"), 1)).alias("pass_to_fail"),
+                       F.count_if((before == "Fail") & (now == "Pass")).alias("fail_to_pass"),
+                       F.count_if((before == "Pass") & (now == "Fail")).alias("pass_to_fail"),
                        F.min_by("result", order_key).alias("first_result"),
                        F.max_by("result", order_key).alias("last_result")))
 
@@ -397,9 +383,22 @@ def closest_original(pairs: DataFrame) -> DataFrame:
 def duplicate_saves(spark: SparkSession, data_dir: str,
                     window_seconds: int = DUPLICATE_WINDOW_SECONDS) -> DataFrame:
     """Predictions saved again by a page replay: same content as a row with a smaller id
-    stamped between ``window_seconds`` before and the same instant."""
-    df = _predictions(spark, data_dir)
-    return closest_original(duplicate_candidates(df, df, window_seconds))
+    stamped between ``window_seconds`` before and the same instant.
+
+    In a burst of replays the row before, by id, is the original of each, which takes
+    one look per row. Only rows whose predecessor lies outside the window are joined
+    with the others.
+    """
+    df = _predictions(spark, data_dir).filter(F.col("timestamp").isNotNull())
+    paired = with_previous(df.select(*CONTENT_COLUMNS, "id", "timestamp"), CONTENT_COLUMNS,
+                           ["id"], ["id", "timestamp"]).filter(F.col("previous").isNotNull())
+    after = micros(F.col("timestamp")) - micros(F.col("previous.timestamp"))
+    replay = after.between(0, window_seconds * 1_000_000)
+    direct = paired.filter(replay).select(
+        "id", F.col("previous.id").alias("original_id"),
+        F.floor(after / 1_000_000).cast("bigint").alias("seconds_after"))
+    others = duplicate_candidates(paired.filter(~replay).drop("previous"), df, window_seconds)
+    return direct.unionByName(closest_original(others))
 
 
 DUPLICATE_SAVES_SQL = """

@@ -238,10 +238,9 @@ def rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:
     models = outcome_models(spark, data_dir)
     preds = read_table(spark, data_dir, "predictions").select("id", "class_group", "result",
                                                                "input_json")
-    feats = stored_features(preds)
-    scorable = feats.withColumn("_group", F.when(F.col("_parsed"), F.col("class_group")))
-    scored = FO.score(scorable, models, group_col="_group")
-    p = F.col("pass_probability")
+    # Groups are chosen by the stored column, so each model's scan reads its own rows only.
+    scored = FO.score(stored_features(preds), models)
+    p = F.when(F.col("_parsed"), F.col("pass_probability"))
     new_result = F.when(p.isNotNull(), F.when(p > 0.5, F.lit("Pass")).otherwise(F.lit("Fail")))
     return scored.select("id", p.alias("new_probability"), new_result.alias("new_result"),
                          F.when(new_result.isNull(), F.lit(None).cast("boolean"))

@@ -46,7 +46,7 @@ def _brute_force(ex: ForestExplainer, x, background):
 
 @pytest.fixture(scope="module")
 def payload(spark, small_dir):
-    return AT.explainer_payload(spark, small_dir)
+    return next(AT.explainer_payloads(spark, small_dir))
 
 
 @pytest.mark.parametrize("group", ["primary", "middle"])
@@ -72,6 +72,17 @@ def test_attributions_add_up_to_the_model(spark, small_dir):
     assert worst < 1e-9
 
 
+def test_a_forest_explained_in_parts_gives_the_same_values(spark, small_dir):
+    whole = AT.feature_attributions(spark, small_dir)
+    parts = AT._attributions(spark, small_dir, 1, part_nodes=20_000).select(
+        "id", "feature", F.col("phi").alias("part_phi"), F.col("base_value").alias("part_base"))
+    joined = whole.join(parts, ["id", "feature"]).agg(
+        F.count("*").alias("n"), F.max(F.abs(F.col("phi") - F.col("part_phi"))).alias("phi"),
+        F.max(F.abs(F.col("base_value") - F.col("part_base"))).alias("base")).first()
+    assert joined.n == whole.count() > 0
+    assert joined.phi < 1e-9 and joined.base < 1e-9
+
+
 def test_decision_path_ends_at_the_prediction(spark, small_dir):
     path = AT.decision_path(spark, small_dir)
     last = (path.groupBy("id").agg(F.max_by("cumulative", "step").alias("end"),
