@@ -25,10 +25,11 @@ def word_count(text: Column) -> Column:
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
-    The written table cuts lineage and outlives the executors that computed it.
+    The written table cuts lineage and outlives the executors that computed it. Whole
+    texts go through here, so it is packed tighter than Spark does by default.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 
