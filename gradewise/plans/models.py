@@ -38,32 +38,30 @@ def outcome_models(spark: SparkSession, data_dir: str) -> FO.OutcomeModels:
 
 
 def salt(spark: SparkSession) -> str:
-    """Secret mixed into student ids, from ``spark.gradewise.studentIdSalt``."""
-    return spark.conf.get("spark.gradewise.studentIdSalt", "")
+    """Secret mixed into student ids, from ``spark.gradewise.studentIdSalt``.
+
+    Without one, an id can be computed from a student's name, school and class. Only
+    a ``local[...]`` session, as in trials, may do without.
+    """
+    secret = spark.conf.get("spark.gradewise.studentIdSalt", "")
+    if not secret and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.gradewise.studentIdSalt is not set; student ids need a secret")
+    return secret
 
 
 # --------------------------------------------------------------------------- training
 
+TRAINING_REPORT = ("class_group string, training_rows bigint, pass_rows bigint, num_trees int, "
+                   "features array<string>")
+
+
 def train_outcome_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train (or reuse) the three group forests and report, per group, the usable
     training rows, how many are labelled pass, the tree count and feature order."""
     students = read_table(spark, data_dir, "students")
-    models, _ = FO.train_or_load(students, models_dir(spark, data_dir))
-    parts = []
-    for group in GROUPS:
-        rows = FO.training_set(students, group, models.vocabularies)
-        parts.append(rows.agg(F.count(F.lit(1)).alias("training_rows"),
-                              F.coalesce(F.sum("label"), F.lit(0)).cast("bigint")
-                               .alias("pass_rows"))
-                         .select(F.lit(group).alias("class_group"), "training_rows",
-                                 "pass_rows",
-                                 F.lit(models.forest(group).getNumTrees).alias("num_trees"),
-                                 F.array(*[F.lit(f) for f in models.features(group)])
-                                  .alias("features")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    _, stats = FO.train_or_load(students, models_dir(spark, data_dir))
+    columns = TRAINING_REPORT.replace(",", "").split()[::2]
+    return spark.createDataFrame([[s[c] for c in columns] for s in stats], TRAINING_REPORT)
 
 
 # --------------------------------------------------------------------------- rosters

@@ -96,18 +96,65 @@ def test_decision_path_ends_at_the_prediction(spark, small_dir):
         assert abs(r.end - r.new_probability) < 1e-9
 
 
+def _training_counts(data_dir, group, features):
+    """Usable and passing students of a group, counted in plain Python."""
+    subjects = [f for f in features if f.endswith("_score")]
+    needed = {3: 2, 7: 5}[len(subjects)]
+    usable = passing = 0
+    for row in duck_raw(data_dir, f"SELECT {', '.join(features)} FROM students "
+                                  f"WHERE class_group = '{group}'"):
+        cells = dict(zip(features, row))
+        flags = [str(cells[f]).strip().lower() for f in ("extracurricular_activities", "part_time_job")
+                 if f in cells]
+        if None in row or any(f not in ("true", "false") for f in flags):
+            continue
+        usable += 1
+        passing += sum(cells[s] >= 40 for s in subjects) >= needed
+    return usable, passing
+
+
 def test_training_report_and_scores(spark, small_dir):
     report = {r.class_group: r for r in PM.train_outcome_models(spark, small_dir).collect()}
     assert set(report) == {"primary", "middle", "secondary"}
     assert all(r.num_trees == 200 and 0 < r.pass_rows < r.training_rows
                for r in report.values())
     assert report["secondary"].features[-2:] == ["career_aspiration", "part_time_job"]
+    for group, r in report.items():
+        assert (r.training_rows, r.pass_rows) == _training_counts(small_dir, group, r.features)
     out = PM.rescore_history(spark, small_dir).filter(F.col("new_probability").isNotNull())
     bad = out.filter((F.col("new_probability") < 0) | (F.col("new_probability") > 1)
                      | ((F.col("new_probability") > 0.5) != (F.col("new_result") == "Pass")))
     assert bad.count() == 0
 
 
+def test_rescoring_flags_the_results_that_change(spark, small_dir):
+    stored = dict(duck_raw(small_dir, "SELECT id, result FROM predictions"))
+    rows = PM.rescore_history(spark, small_dir).collect()
+    assert len(rows) == len(stored)
+    for r in rows:
+        want = None if r.new_result is None else r.new_result != stored[r.id]
+        assert r.changed is want
+    assert {r.changed for r in rows} >= {True, False}
+
+
+def test_importance_averages_the_attributions(spark, small_dir):
+    group_of = dict(duck_raw(small_dir, "SELECT id, class_group FROM predictions"))
+    phis = {}
+    for r in AT.feature_attributions(spark, small_dir).collect():
+        phis.setdefault(group_of[r.id], {}).setdefault(r.feature, []).append(r.phi)
+    got = {(r.class_group, r["rank"]): r
+           for r in AT.global_feature_importance(spark, small_dir).collect()}
+    assert len(got) == sum(map(len, phis.values())) > 0
+    for group, features in phis.items():
+        size = {f: sum(map(abs, v)) / len(v) for f, v in features.items()}
+        for rank, value in enumerate(sorted(size.values(), reverse=True), 1):
+            r = got[group, rank]
+            assert r.mean_abs_phi == pytest.approx(value, abs=1e-12)
+            assert r.mean_abs_phi == pytest.approx(size[r.feature], abs=1e-12)
+            assert r.mean_phi == pytest.approx(np.mean(features[r.feature]), abs=1e-12)
+            assert r.rows == len(features[r.feature])
+
+
 def test_scoring_is_saved_once_and_replays_add_nothing(spark, small_dir):
     first = PM.score_roster_batches(spark, small_dir, saved_at="2025-01-01 00:00:00",
                                     export=False).collect()
