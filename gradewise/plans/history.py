@@ -15,7 +15,7 @@ from ..functions.explain import (certainty_band, explained_struct, explanation_t
                                  json_features, reason_columns, struct_features)
 from ..functions.time import micros
 from ..operators.latest import latest_per_key
-from ..operators.ranking import row_number_within, with_previous
+from ..operators.ranking import global_row_number, row_number_within, with_previous
 from ..sources.sinks import export_csv
 from ..sources.tables import PREDICTION_COLUMNS, read_table
 from ..session import run_dir
