@@ -1,15 +1,15 @@
 """Finding benchmark items inside training documents, edited copies included.
 
-Runs of a few words that only few test items hold are seeds. A document that
-shares a seed is aligned with the item around that place (Smith and Waterman's
-local alignment, over words), so copies with words changed, added or left out
-still score high, while a shared phrase scores low.
+Every run of a few words of a test item is a seed, however many items share it. A
+document that shares a seed is aligned with the item around that place (Smith and
+Waterman's local alignment, over words), so copies with words changed, added or left
+out still score high, while a shared phrase scores low. Places that lack too many of
+an item's words to reach the least score are passed over without aligning them.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import read_table
 
 SEED_WORDS = 4
-MAX_ITEMS = 20          # a run of words that more items share is a common phrase, not a seed
 MIN_SCORE = 0.5         # of the score of an exact copy
 BLOCK_BYTES = 8 << 20   # of test items that are sent to the executors at a time
 _PAIRS = 256            # alignments done at once
+_PLACES = 1 << 20       # places of seeds looked at together, which bounds memory
 _MATCH, _MISS, _GAP = 2, -1, -1
 _WORD = re.compile(r"\w+")
 
@@ -35,21 +35,19 @@ class TestItems:
 
     def __init__(self, items: list[tuple[int, str]]):
         texts = [(i, _WORD.findall((text or "").lower())) for i, text in items]
-        texts = [(i, words) for i, words in texts if len(words) >= SEED_WORDS]
+        texts = sorted([(i, words) for i, words in texts if len(words) >= SEED_WORDS],
+                       key=lambda t: len(t[1]))
         self.vocabulary = {w: k for k, w in enumerate(sorted({w for _, ws in texts for w in ws}))}
         self.ids = [i for i, _ in texts]
         self.words = [np.array([self.vocabulary[w] for w in ws]) for _, ws in texts]
-        places = defaultdict(list)
-        for k, words in enumerate(self.words):
-            for at, key in enumerate(self.keys(words).tolist()):
-                places[key].append((k, at))
-        rare = {key: p for key, p in places.items() if len({k for k, _ in p}) <= MAX_ITEMS}
-        seeded = {k for p in rare.values() for k, _ in p}
-        for key, p in places.items():  # an item of common phrases alone is found by those
-            if rest := [x for x in p if x[0] not in seeded]:
-                rare.setdefault(key, rest)
-        self.places = rare
-        self.seeds = np.array(sorted(rare), np.uint64)
+        self.length = np.array([len(words) for words in self.words], np.int64)
+        runs = self.length - SEED_WORDS + 1
+        keys = np.concatenate([np.zeros(0, np.uint64), *map(self.keys, self.words)])
+        order = np.argsort(keys, kind="stable")
+        self.item = np.repeat(np.arange(len(runs)), runs)[order].astype(np.int32)
+        self.at = (np.arange(len(keys)) - np.repeat(np.cumsum(runs) - runs, runs))[order].astype(np.int32)
+        self.seeds, first = np.unique(keys[order], return_index=True)
+        self.first = np.append(first, len(keys))  # places of seed k: first[k] to first[k + 1]
 
     def keys(self, words: np.ndarray) -> np.ndarray:
         """A number for each run of ``SEED_WORDS`` words."""
@@ -60,28 +58,65 @@ class TestItems:
 
     def find(self, text: str | None) -> dict[int, float]:
         """Scores (0 to 1) of the items that a text holds a copy of."""
+        best: dict[int, float] = {}
+        for item, score in self.copies(text):
+            best[item] = max(best.get(item, 0.0), score)
+        return best
+
+    def copies(self, text: str | None) -> Iterator[tuple[int, float]]:
+        """Item and score of every place of a text that holds a copy, as they are found."""
         found = _WORD.findall((text or "").lower())
         words = np.fromiter(map(self.vocabulary.get, found, repeat(-1)), np.int64, len(found))
-        known = np.convolve(words >= 0, np.ones(SEED_WORDS, int), "valid") == SEED_WORDS \
-            if len(words) >= SEED_WORDS else np.zeros(0, bool)
-        if not known.any() or not len(self.seeds):
-            return {}
-        starts = np.flatnonzero(known)
-        keys = self.keys(words)[starts]
-        near = self.seeds[np.minimum(np.searchsorted(self.seeds, keys), len(self.seeds) - 1)]
-        windows = set()
-        for start, key in zip(starts[near == keys].tolist(), keys[near == keys].tolist()):
-            for k, at in self.places[key]:
-                half = len(self.words[k]) // 2 + 1
-                windows.add((k, (start - at) // half * half))
-        best: dict[int, float] = {}
-        ordered = sorted(windows, key=lambda w: len(self.words[w[0]]))
-        for first in range(0, len(ordered), _PAIRS):
-            for (k, _), score in zip(ordered[first:first + _PAIRS],
-                                     self._align(words, ordered[first:first + _PAIRS])):
+        item, at = self._windows(words)
+        if not len(item):
+            return
+        places = np.sort(words * (len(words) + 1) + np.arange(len(words)))
+        for first in range(0, len(item), _PAIRS):
+            some = slice(first, first + _PAIRS)
+            able = self._limit(places, len(words), item[some], at[some]) >= MIN_SCORE
+            windows = list(zip(item[some][able].tolist(), at[some][able].tolist()))
+            for (k, _), score in zip(windows, self._align(words, windows) if windows else ()):
                 if score >= MIN_SCORE:
-                    best[self.ids[k]] = max(best.get(self.ids[k], 0.0), float(score))
-        return best
+                    yield self.ids[k], float(score)
+
+    def _windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every item that shares a seed with a text, and where in the text it would start."""
+        nothing = np.zeros(0, np.int64)
+        if len(words) < SEED_WORDS or not len(self.seeds):
+            return nothing, nothing
+        starts = np.flatnonzero(np.convolve(words >= 0, np.ones(SEED_WORDS, int), "valid") == SEED_WORDS)
+        keys = self.keys(words)[starts]
+        seed = np.minimum(np.searchsorted(self.seeds, keys), len(self.seeds) - 1)
+        starts, seed = starts[self.seeds[seed] == keys], seed[self.seeds[seed] == keys]
+        count = self.first[seed + 1] - self.first[seed]
+        slots, wide = [nothing], len(words) + 4
+        for some in np.split(np.arange(len(seed)), np.flatnonzero(np.diff(np.cumsum(count) // _PLACES)) + 1):
+            n = count[some]
+            place = np.repeat(self.first[seed[some]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            item = self.item[place].astype(np.int64)
+            slot = (np.repeat(starts[some], n) - self.at[place]) // (self.length[item] // 2 + 1)
+            slots.append(np.unique(item * wide + slot + 2))
+        item, slot = np.divmod(np.unique(np.concatenate(slots)), wide)
+        return item, (slot - 2) * (self.length[item] // 2 + 1)
+
+    def _limit(self, places: np.ndarray, size: int, item: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Scores that no alignment of items with parts of a text can exceed.
+
+        A word of the item that the part lacks costs a miss or a gap, wherever the others
+        match. ``places`` holds the words of the text with their places, sorted.
+        """
+        length = self.length[item]
+        rows = np.full((len(item), length.max()), -2)
+        for row, k in enumerate(item.tolist()):
+            rows[row, :length[row]] = self.words[k]
+        start = at - length // 2
+        end = np.clip(start + 5 * length // 2 + 3, 0, size)
+        base = rows * (size + 1)
+        near = np.searchsorted(places, base + np.clip(start, 0, size)[:, None])
+        held = (places[np.minimum(near, size - 1)] < base + end[:, None]) & (near < size) & (rows >= 0)
+        total = np.cumsum(np.where(held, _MATCH, max(_MISS, _GAP)), axis=1)
+        lowest = np.minimum.accumulate(np.pad(total, ((0, 0), (1, 0)))[:, :-1], axis=1)
+        return (total - lowest).max(axis=1, initial=0) / (_MATCH * length)
 
     def _align(self, words: np.ndarray, windows: list[tuple[int, int]]) -> np.ndarray:
         """Local alignment scores of items with parts of a text, as shares of a full match.
@@ -150,7 +185,7 @@ def drop_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def clean(docs: DataFrame, items: TestItems) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array([not items.find(t.as_py()) for t in batch["text"]],
+                yield batch.filter(pa.array([not any(items.copies(t.as_py())) for t in batch["text"]],
                                             pa.bool_()))
         return docs.mapInArrow(run, docs.schema)
 

@@ -69,3 +69,27 @@ def test_common_phrases_are_no_seeds():
     block = dec.TestItems([*items, (77, shared)])
     assert block.find(shared) == {77: 1.0}
     assert set(block.find("so " + items[3][1])) == {3, 77}
+
+
+def test_passage_shared_by_many_items():
+    # A made-up reading test: one passage, many questions.
+    passage = " ".join(f"p{k}" for k in range(60))
+    items = [(i, f"{passage} {' '.join(f'q{i}x{k}' for k in range(12))}") for i in range(45)]
+    short = [(100 + i, f"{' '.join(f's{k}' for k in range(10))} {' '.join(f'r{i}x{k}' for k in range(8))}")
+             for i in range(45)]
+    block = dec.TestItems([*items, *short])
+    found = block.find(f"before it {passage} after it")
+    assert set(found) == set(range(45))
+    assert np.allclose(list(found.values()), 60 / 72)
+    assert set(block.find(" ".join(f"s{k}" for k in range(10)))) == set(range(100, 145))
+
+
+def test_limit_is_never_below_the_score():
+    items, docs = _corpus()
+    block = dec.TestItems(items)
+    for _, text in docs:
+        words = np.array([block.vocabulary.get(w, -1) for w in text.lower().split()])
+        item, at = np.repeat(np.arange(30), 5), np.tile(np.arange(-20, 180, 40), 30)
+        places = np.sort(words * (len(words) + 1) + np.arange(len(words)))
+        assert (block._limit(places, len(words), item, at)
+                >= block._align(words, list(zip(item.tolist(), at.tolist())))).all()
