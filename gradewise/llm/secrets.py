@@ -1,9 +1,11 @@
 """Secrets in documents, with false positives removed by a random forest.
 
-A pattern finds every long run of letters and digits. Most are harmless: order
-numbers, slugs, names of versions. A forest trained on labelled findings tells them
-apart by the run itself (length, changes between kinds of characters, share covered
-by dictionary words), the path of the document, and the words next to the run.
+One pattern finds every long run of letters and digits, another every value that
+follows a secret's name and = or :, whatever its length and characters. Most are
+harmless: order numbers, slugs, "password: required". A forest trained on labelled
+findings tells them apart by the run or value itself (length, changes between kinds of
+characters, share covered by dictionary words), the path of the document, and the words
+next to it.
 """
 
 from __future__ import annotations
@@ -23,10 +25,16 @@ MAX_LABELLED = 50_000
 
 # Words before a value that say what it is for.
 NAMES_SECRET = r"(?i)(password|passwd|pwd|secret|token|credential|private|auth|api.?key|access.?key)"
+LABEL = NAMES_SECRET + r"[\w.-]{0,40}[\"'`\])]{0,2}[ \t]{0,20}(?:=>|:=|={1,3}|:)[ \t]{0,20}"
+# A value is what its quotes hold, or else ends at white space or before the next name. One
+# that starts with a secret's name and = or : is left to that name.
+LABELLED = (LABEL + r"(?![{\[(]*[\"'`]?[\w.-]{0,40}?" + LABEL + r")"
+            r"(?:\"[^\r\n]+?(?=(?<!\\)\")|'[^\r\n]+?(?=(?<!\\)')|[\"'`]?[^\s\"'`]\S*?"
+            r"(?=[\"'`,;)\]}]*(?:\s|\z)|[;,&][\"']?[\w.-]+[\"']?[=:]))")
 # Parts of paths that hold samples instead of real settings.
 SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|docs?/)"
-FEATURES = ["length", "transitions", "digits", "capitals", "covered", "sample_path", "named",
-            "assigned", "quoted"]
+FEATURES = ["length", "transitions", "digits", "capitals", "signs", "covered", "sample_path",
+            "named", "assigned", "quoted"]
 
 
 def frequent_words(docs: DataFrame, count: int = DICTIONARY) -> list[str]:
@@ -36,22 +44,38 @@ def frequent_words(docs: DataFrame, count: int = DICTIONARY) -> list[str]:
             .groupBy("word").count().orderBy(F.desc("count"), "word").limit(count).collect()]
 
 
+def _found(pattern: str, label: str) -> Column:
+    """What matches ``pattern`` in a text: structs of before, candidate and after.
+
+    A match starts with ``label``, which counts as text before the candidate. The text
+    between the matches comes from splitting at them, so long documents with many matches
+    take time in proportion to their length.
+    """
+    matches = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    parts = F.arrays_zip(F.split("text", pattern, -1).alias("between"), matches.alias("match"))
+    parts = F.transform(parts, lambda x: F.struct(
+        F.concat(x["between"], F.coalesce(F.regexp_extract(x["match"], label, 0), F.lit("")))
+         .alias("gap"),
+        F.regexp_replace(x["match"], label, "").alias("candidate")))
+    rest = F.transform(F.slice(parts, F.lit(2), F.size(parts)), lambda x: x["gap"])
+    zipped = F.arrays_zip(parts.alias("part"), rest.alias("next"))
+    return F.filter(F.transform(zipped, lambda x: F.struct(
+        F.right(x["part"]["gap"], F.lit(NEAR)).alias("before"),
+        x["part"]["candidate"].alias("candidate"),
+        F.left(x["next"], F.lit(NEAR)).alias("after"))), lambda x: x["candidate"].isNotNull())
+
+
 def find_runs(docs: DataFrame, path: str) -> DataFrame:
-    """Every run in ``docs``: doc_id, number in its document, path, before, candidate, after.
+    """Every candidate in ``docs``: doc_id, number in its document, path, before, candidate, after.
 
-    The text between the runs comes from splitting at them, so long documents with
-    many runs take time in proportion to their length.
+    Long runs come first, then the values after a secret's name that are no such run.
     """
-    between = F.split("text", RUN, -1)
-    runs = F.arrays_zip(F.regexp_extract_all("text", F.lit(RUN), F.lit(0)).alias("candidate"),
-                        F.transform("between", lambda x: F.right(x, F.lit(NEAR))).alias("before"),
-                        F.transform(F.slice("between", F.lit(2), F.size("between")),
-                                    lambda x: F.left(x, F.lit(NEAR))).alias("after"))
     return (docs.select("doc_id", F.col(path).cast("string").alias("path"), "text")
-                .where(F.col("text").rlike(RUN))
-                .withColumn("between", between)
-                .select("doc_id", "path", F.posexplode(runs))
-                .where("col.candidate is not null")
+                .where(F.col("text").rlike(RUN) | F.col("text").rlike(LABELLED))
+                .select("doc_id", "path", _found(RUN, r"\A").alias("runs"),
+                        _found(LABELLED, r"\A" + LABEL + "[\"'`]?").alias("values"))
+                .select("doc_id", "path", F.posexplode(F.concat("runs", F.filter(
+                    "values", lambda v: ~F.exists("runs", lambda r: r["candidate"] == v["candidate"])))))
                 .select("doc_id", F.col("pos").alias("finding"), "path", "col.before",
                         "col.candidate", "col.after"))
 
@@ -70,9 +94,11 @@ def with_features(runs: DataFrame, dictionary: Sequence[str]) -> DataFrame:
         "transitions": share(changes),
         "digits": share("[0-9]"),
         "capitals": share("[A-Z]"),
+        "signs": share("[^A-Za-z0-9]"),
         "covered": 1 - F.length(F.regexp_replace(F.lower(run), words, "")) / size,
         "sample_path": F.coalesce("path", F.lit("")).rlike(SAMPLE_PATH).cast("double"),
-        "named": before.rlike(NAMES_SECRET + r"\W{0,5}$").cast("double"),
+        "named": (before.rlike(NAMES_SECRET + r"\W{0,5}$")
+                  | before.rlike(LABEL + "[\"'`]?$")).cast("double"),
         "assigned": before.rlike(r"[=:]\s*[\"']?$").cast("double"),
         "quoted": before.rlike(r"[\"']$").cast("double")})
 
@@ -92,7 +118,7 @@ def fit_forest(findings: DataFrame, dictionary: Sequence[str], max_labelled: int
 def scan_secrets(docs: DataFrame, findings: DataFrame, path: str = "path") -> DataFrame:
     """The secrets in ``docs``: doc_id, finding, before, candidate and after.
 
-    ``finding`` counts the runs of a document from 0. NULL and empty texts hold none. A
+    ``finding`` counts the candidates of a document from 0. NULL and empty texts hold none. A
     NULL path is no sample's path. Repeated rows are each reported. Other columns are not
     read. An empty table gives no rows.
     """
