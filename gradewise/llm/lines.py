@@ -15,10 +15,12 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint
 from ..sources.tables import read_table
 from .rows import stored
 
 SPACE = " \t\n\x0b\f\r"
+COMMON = 1000  # a line that makes up over one in so many lines is looked up by broadcast
 
 # The same result for `documents`, for tests.
 SHARED_LINES_SQL = r"""
@@ -71,11 +73,12 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_documents: int =
                                F.struct(F.xxhash64(key).alias("a"),
                                         F.xxhash64(F.lit(1), key).alias("b")).alias("hash")),
                    "line_hashes")
-    shared = (lines.select("hash", "doc").distinct()
-                   .groupBy("hash").agg(F.count("*").alias("documents"), F.min("doc").alias("first"))
-                   .where(F.col("documents") >= min_documents).select("hash", "first"))
-    dropped = (lines.join(shared, "hash").where("doc != first")
-                    .groupBy("doc", "version").agg(F.collect_set("place").alias("dropped")))
+    shared = checkpoint(
+        lines.select("hash", "doc").distinct()
+             .groupBy("hash").agg(F.count("*").alias("documents"), F.min("doc").alias("first"))
+             .where(F.col("documents") >= min_documents))
+    dropped = (_looked_up(lines, shared).where("doc != first")
+               .groupBy("doc", "version").agg(F.collect_set("place").alias("dropped")))
     return (rows.join(dropped, ["doc", "version"], "left")
                 .select("row", *_without(F.split("text", "\n"), F.col("dropped")))
                 .select(*[(F.col("kept") if c == text else F.col("row")[c]).alias(c)
@@ -83,6 +86,20 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_documents: int =
                         "n_lines", "n_dropped"))
 
 
+def _looked_up(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """``lines`` whose hash is in ``shared`` (hash, documents, first), with its ``first``.
+
+    One line may stand in a third of all documents. Such lines are few, ``COMMON`` at most,
+    so they are broadcast; no other line is frequent enough to fill a task.
+    """
+    common = F.col("documents") * COMMON > lines.count()
+    marked = lines.join(F.broadcast(shared.where(common).select("hash", "first")), "hash", "left")
+    others = shared.where(~common).select("hash", "first")
+    return (marked.where("first is not null")
+                  .union(marked.where("first is null").drop("first").join(others, "hash")
+                               .select(*marked.columns)))
+
+
 def _without(lines: Column, dropped: Column) -> list[Column]:
     """The text without the lines at the places ``dropped`` (NULL: none), and both counts."""
     places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
