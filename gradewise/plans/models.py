@@ -118,7 +118,8 @@ def default_name() -> Column:
 def history_store(spark: SparkSession, data_dir: str, kind: str) -> HistoryStore:
     """The history store of a data folder; ``kind`` keeps independent stores apart."""
     return HistoryStore(spark, state_dir(spark, kind, data_dir),
-                        read_table(spark, data_dir, "predictions"), salt(spark))
+                        read_table(spark, data_dir, "predictions"), salt(spark),
+                        fingerprint(spark, data_dir, "predictions"))
 
 
 def _saved_at(saved_at: str | None) -> Column:
