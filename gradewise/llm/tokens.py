@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LEAF = 64               # pieces to a leaf of the tree
-CACHED = 200_000        # pieces whose ids a worker remembers
+CACHED = 4 << 20        # characters of pieces whose ids a worker remembers
 
 
 def vocabulary_file() -> str:
@@ -37,14 +37,16 @@ class Encoder:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
         self.known: dict[str, list[int]] = {}
+        self.held = 0
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode those of ``pieces`` that are not known yet, all at once."""
-        if len(self.known) > CACHED:
+        if self.held > CACHED:
             self.known.clear()
+            self.held = 0
         new = list(set(pieces).difference(self.known))
+        self.held += sum(map(len, new))
         for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[piece] = coded.ids
 
