@@ -79,20 +79,14 @@ def pass_label(group: str, cols: dict[str, Column] | None = None) -> Column:
     return F.when(total >= quorum, 1).otherwise(0)
 
 
-def vocabulary_lookup(value: Column, vocab: dict[str, int], default: Column | None) -> Column:
-    """Code of ``value`` in a vocabulary held as a literal map.
-
-    With ``default`` None an unseen value yields NULL (training rows are
-    then dropped); scoring passes ``lit(0)``.
-    """
+def vocabulary_lookup(value: Column, vocab: dict[str, int]) -> Column:
+    """Code of ``value`` in a vocabulary held as a literal map; NULL if it is not there."""
     if not vocab:
-        mapped = F.lit(None).cast("int")
-    else:
-        pairs = []
-        for key, code in sorted(vocab.items(), key=lambda kv: kv[1]):
-            pairs.extend([F.lit(key), F.lit(int(code))])
-        mapped = F.try_element_at(F.create_map(*pairs), value)
-    return mapped if default is None else F.coalesce(mapped, default)
+        return F.lit(None).cast("int")
+    pairs = []
+    for key, code in sorted(vocab.items(), key=lambda kv: kv[1]):
+        pairs.extend([F.lit(key), F.lit(int(code))])
+    return F.try_element_at(F.create_map(*pairs), value)
 
 
 def plain_number(text: Column) -> Column:

@@ -1,8 +1,8 @@
 """Model jobs: training, roster checks, scoring, saving to the history, re-scoring.
 
-Models are trained once per data folder and kept under the shared work folder
-(``<spark.checkpoint.dir>/gradewise/models/<data key>``); every scoring job
-loads them from there.
+Models are trained by ``train_outcome_models`` or ``train_from_csv`` and kept under the
+shared work folder (``<spark.checkpoint.dir>/gradewise/models/<data key>``). Every job that
+scores loads them from there and fails where there are none.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.explain import explanation_text, json_features, reason_columns
-from ..functions.features import (CATEGORICAL_COLUMNS, GROUP_FEATURES, GROUPS, plain_number)
+from ..functions.features import (BOOLEAN_COLUMNS, CATEGORICAL_COLUMNS, GROUP_FEATURES, GROUPS,
+                                  class_group, plain_number)
 from ..functions.time import timestamp_ntz
 from ..operators import forest as FO
 from ..operators.history_store import HistoryStore
-from ..session import run_dir, state_dir
+from ..operators.vocabulary import Vocabularies, fit_vocabularies
+from ..session import checkpoint, run_dir, state_dir
+from ..sources.csv import read_csv_table
 from ..sources.roster import bind_roster, validate_roster
 from ..sources.sinks import export_csv, write_table
-from ..sources.tables import fingerprint, read_table
+from ..sources.tables import column_names, fingerprint, read_table
 
 ALL_FEATURES = list(dict.fromkeys(f for g in GROUPS for f in GROUP_FEATURES[g]))
 
@@ -32,9 +35,12 @@ def models_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def outcome_models(spark: SparkSession, data_dir: str) -> FO.OutcomeModels:
-    """The group models for a data folder, trained from its students on first use."""
-    students = read_table(spark, data_dir, "students")
-    return FO.train_or_load(students, models_dir(spark, data_dir))[0]
+    """The published group models of a data folder. Fails where there are none."""
+    found = FO.load(spark, models_dir(spark, data_dir))
+    if found is None:
+        raise RuntimeError(f"no models for the training file in {data_dir}; "
+                           "run train_outcome_models first")
+    return found[0]
 
 
 def salt(spark: SparkSession) -> str:
@@ -56,14 +62,33 @@ TRAINING_REPORT = ("class_group string, training_rows bigint, pass_rows bigint,
 
 
 def train_outcome_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train (or reuse) the three group forests and report, per group, the usable
-    training rows, how many are labelled pass, the tree count and feature order."""
-    students = read_table(spark, data_dir, "students")
-    _, stats = FO.train_or_load(students, models_dir(spark, data_dir))
+    """Train and publish the three group forests and report, per group, the usable
+    training rows, how many are labelled pass, the tree count and feature order.
+
+    Training is deterministic, so models of the training file as it is now are not
+    trained again.
+    """
+    folder = models_dir(spark, data_dir)
+    found = FO.load(spark, folder) or FO.train(read_table(spark, data_dir, "students"), folder)
+    return _training_report(spark, found[1])
+
+
+def _training_report(spark: SparkSession, stats: list[dict]) -> DataFrame:
     columns = TRAINING_REPORT.replace(",", "").split()[::2]
     return spark.createDataFrame([[s[c] for c in columns] for s in stats], TRAINING_REPORT)
 
 
+def train_from_csv(spark: SparkSession, files: str, store: str) -> DataFrame:
+    """Train the group forests from labelled CSV files with a header, publish them in the
+    folder ``store``, and report as :func:`train_outcome_models` does.
+
+    Columns are found by name; further ones are ignored. The files are read once.
+    """
+    students = write_table(read_csv_table(spark, files, "students").select(*column_names("students")),
+                           f"{run_dir(spark, 'train_from_csv')}/students")
+    return _training_report(spark, FO.train(students, store)[1])
+
+
 # --------------------------------------------------------------------------- rosters
 
 def roster_validation(spark: SparkSession, data_dir: str, store: bool = True) -> DataFrame:
@@ -77,19 +102,16 @@ def roster_validation(spark: SparkSession, data_dir: str, store: bool = True) ->
     return rejected.select("batch_id", "row_id", "problems", "problem_count")
 
 
-def roster_features(bound: DataFrame, vocabularies: dict[str, dict[str, int]]) -> DataFrame:
+def roster_features(bound: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     """Adds every model feature as a double: numeric cells parsed, categorical cells
     coded leniently (unseen, empty or NULL give 0); a column absent from the
     header is 0."""
-    cols = []
-    for f in ALL_FEATURES:
-        has = F.col(f"has_{f}")
-        if f in CATEGORICAL_COLUMNS:
-            value = FO.encoded(f, F.col(f), vocabularies, lenient=True)
-        else:
-            value = plain_number(F.col(f))
-        cols.append(F.when(has, value).otherwise(F.lit(0.0)).alias(f))
-    return bound.select(*[c for c in bound.columns if c not in ALL_FEATURES], *cols)
+    categories = [f for f in ALL_FEATURES if f in CATEGORICAL_COLUMNS]
+    coded = vocabularies.encode(bound, categories, unknown=0)
+    cols = [F.when(F.col(f"has_{f}"), F.col(f).cast("double") if f in categories
+                   else plain_number(F.col(f))).otherwise(F.lit(0.0)).alias(f)
+            for f in ALL_FEATURES]
+    return coded.select(*[c for c in bound.columns if c not in ALL_FEATURES], *cols)
 
 
 def features_json(group: Column) -> Column:
@@ -148,13 +170,17 @@ def scored_roster_rows(spark: SparkSession, data_dir: str, roster_rows: DataFram
                                        "student_name", "class_level", "class_group", "org_id",
                                        *ALL_FEATURES, "pass_probability"),
         f"{folder}/scored")
+    return _to_save(scored, default_name(), F.rint(F.col("pass_probability") * 1000) / 1000, saved_at)
+
+
+def _to_save(scored: DataFrame, name: Column, probability: Column, saved_at: str | None) -> DataFrame:
+    """Scored rows as the history stores them."""
     p = F.col("pass_probability")
     return scored.select(
-        "batch_id", "row_id", "username", default_name().alias("student_name"), "class_level",
+        "batch_id", "row_id", "username", name.alias("student_name"), "class_level",
         "class_group", features_json(F.col("class_group")).alias("input_json"), "org_id",
         F.when(p > 0.5, F.lit("Pass")).otherwise(F.lit("Fail")).alias("result"),
-        (F.rint(p * 1000) / 1000).alias("probability"),
-        explained(scored, p).alias("explanation"),
+        probability.alias("probability"), explained(scored, p).alias("explanation"),
         _saved_at(saved_at).alias("timestamp"))
 
 
@@ -181,6 +207,32 @@ def score_roster_batches(spark: SparkSession, data_dir: str, saved_at: str | Non
     return out
 
 
+STARTING_VALUES = {c: "True" for c in BOOLEAN_COLUMNS}  # of the entry form; all others are 0
+
+
+def score_form_entries(spark: SparkSession, data_dir: str, entries: DataFrame,
+                       saved_at: str | None = None) -> DataFrame:
+    """Score students who were entered one at a time, explain each result and save it.
+
+    ``entries`` holds (batch_id, row_id) as the entry's key, the school, teacher and class
+    (org_id, username, class_level) and the form's fields as text; an untouched field is
+    NULL and keeps its starting value. Entries are valid already: the form checks them.
+    Unlike a roster's, the probability is not rounded, and a student without a name is
+    ``Unnamed Student``. An entry is saved once, however often it is sent.
+    """
+    models = outcome_models(spark, data_dir)
+    filled = entries.dropDuplicates(["batch_id", "row_id"]).select(
+        "batch_id", "row_id", "org_id", "username", "class_level", "student_name",
+        class_group(F.col("class_level")).alias("class_group"),
+        *[F.coalesce(F.col(f), F.lit(STARTING_VALUES.get(f))).alias(f) for f in ALL_FEATURES])
+    flags = [F.col(f).isNotNull().alias(f"has_{f}") for f in ALL_FEATURES]
+    features = roster_features(filled.select("*", *flags), models.vocabularies)
+    scored = write_table(FO.score(features, models), f"{run_dir(spark, 'score_form_entries')}/scored")
+    name = F.coalesce(F.nullif("student_name", F.lit("")), F.lit("Unnamed Student"))
+    rows = _to_save(scored, name, F.col("pass_probability"), saved_at)
+    return history_store(spark, data_dir, "history-form").append(rows).select(*SCORED_COLUMNS)
+
+
 PREVIEW_ROWS = 200
 
 
@@ -204,7 +256,7 @@ def append_prediction_history(spark: SparkSession, data_dir: str,
     Stand-in probability: ((row_id * 37) mod 201) / 200.
     """
     students = read_table(spark, data_dir, "students")
-    vocab = FO.collect_vocabularies(FO.fit_vocabularies(students))
+    vocab = Vocabularies(checkpoint(fit_vocabularies(students)))
     bound = bind_roster(read_table(spark, data_dir, "roster_rows"),
                         read_table(spark, data_dir, "roster_batches"))
     feats = roster_features(bound, vocab)

@@ -58,6 +58,10 @@ REQUEST_COLUMNS = ["id", "requesting_org_id", "source_org_id", "global_student_i
                    "requested_at", "responded_at"]
 
 
+def column_names(table: str) -> list[str]:
+    return [field.split(" ", 1)[0] for field in SCHEMAS[table].split(", ")]
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -55,6 +55,13 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def small_models(spark, small_dir) -> None:
+    """Published models for the smallest tables."""
+    from gradewise.plans.models import train_outcome_models
+    train_outcome_models(spark, small_dir)
+
+
 def _norm(v):
     if v is None:
         return None

@@ -1,16 +1,22 @@
 import itertools
+import json
 import math
+import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck_raw
+from gradewise.operators import forest as FO
 from gradewise.operators.shapley import ForestExplainer
 from gradewise.plans import attribution as AT
 from gradewise.plans import models as PM
+from gradewise.sources.sinks import export_csv
+from gradewise.sources.tables import read_table
 
 INF = np.inf
+pytestmark = pytest.mark.usefixtures("small_models")
 
 
 def test_shapley_of_one_tree_by_hand():
@@ -171,6 +177,53 @@ def test_scoring_is_saved_once_and_replays_add_nothing(spark, small_dir):
         assert set(r.global_student_id) <= set("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def test_scoring_needs_published_models(spark, small_dir, tmp_path):
+    for name in ("students", "roster_rows", "roster_batches", "predictions"):
+        os.symlink(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    for job in (PM.score_roster_batches, PM.rescore_history, AT.feature_attributions):
+        with pytest.raises(RuntimeError, match="no models"):
+            job(spark, str(tmp_path))
+
+
+def test_form_entries(spark, small_dir):
+    # Made-up entries: untouched fields are NULL.
+    entries = spark.createDataFrame(
+        [(1, 0, 5, "t", 9, "", "90", None, None), (1, 1, 5, "t", 9, None, "90", "False", "0"),
+         (1, 1, 5, "t", 9, None, "90", "False", "0"), (1, 2, 5, "t", 2, " Jo", "10", "True", "30")],
+        "batch_id bigint, row_id bigint, org_id bigint, username string, class_level int, student_name string, "
+        "math_score string, extracurricular_activities string, absence_days string")
+    for f in PM.ALL_FEATURES:
+        if f not in entries.columns:
+            entries = entries.withColumn(f, F.lit(None).cast("string"))
+    first = PM.score_form_entries(spark, small_dir, entries).orderBy("row_id").collect()
+    assert [r.student_name for r in first] == ["Unnamed Student", "Unnamed Student", " Jo"]
+    assert first[0].global_student_id == first[1].global_student_id != first[2].global_student_id
+    assert [r.result for r in first] == ["Pass" if r.probability > 0.5 else "Fail" for r in first]
+    assert PM.score_form_entries(spark, small_dir, entries).orderBy("row_id").collect() == first
+    saved = PM.history_store(spark, small_dir, "history-form").appended().orderBy("row_id").collect()
+    features = [json.loads(r.input_json) for r in saved]
+    assert [f["extracurricular_activities"] for f in features] == [1, 0, 1]
+    assert features[0]["part_time_job"] == 1 and features[0]["english_score"] == 0
+    forest = PM.outcome_models(spark, small_dir)
+    rows = spark.createDataFrame([("secondary", *features[0].values())],
+                                 ["class_group", *features[0]])
+    for f in PM.ALL_FEATURES:
+        assert f in rows.columns
+    assert FO.pass_probability(forest.models["secondary"], rows).first().pass_probability \
+        == first[0].probability
+
+
+def test_training_from_a_csv_file(spark, small_dir, tmp_path):
+    """Columns in another order, one more with line breaks: the same training rows."""
+    students = read_table(spark, small_dir, "students")
+    table = students.withColumn("notes", F.lit('two\n"lines", made up')).select(
+        "notes", *sorted(students.columns))
+    export_csv(table, str(tmp_path / "students.csv"))
+    got = PM.train_from_csv(spark, str(tmp_path / "students.csv"), str(tmp_path / "models"))
+    assert sorted(got.collect()) == sorted(PM.train_outcome_models(spark, small_dir).collect())
+    assert FO.load(spark, str(tmp_path / "models"))[0].features("primary")[0] == "math_score"
+
+
 def test_append_reuses_ids_and_numbers_after_existing(spark, odd_dir):
     out = PM.append_prediction_history(spark, odd_dir, saved_at="2025-01-01 00:00:00")
     rows = out.collect()

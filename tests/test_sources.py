@@ -1,7 +1,10 @@
 """CSV intake, exports and table creation round trips."""
 
+import csv
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from gradewise.sources.csv import read_csv_table
@@ -25,6 +28,31 @@ def test_csv_binds_by_header_name(spark, tmp_path):
     assert rows[7].english_score is None
 
 
+@pytest.mark.parametrize("block", [7, 64, 1 << 20])
+def test_csv_records_across_blocks(spark, tmp_path, block):
+    """Line breaks in cells never split a record, wherever a file is cut into blocks."""
+    draw = random.Random(block)
+    # Made-up cells with everything that the format has to quote.
+    parts = ["a", " ", ",", '"', "\n", "\r\n", "é", "x" * 20]
+    want = []
+    for k, names in enumerate((["id", "last_name", "own, column"], ["last_name", "id"])):
+        with open(tmp_path / f"{k}.csv", "w", encoding="utf-8-sig" if k else "utf-8", newline="") as file:
+            out = csv.writer(file, lineterminator="\r\n" if k else "\n")
+            out.writerow(names)
+            for i in range(60):
+                row = {"id": i, "last_name": "".join(draw.choices(parts, k=draw.randint(0, 6))),
+                       "own, column": draw.choice(["", "\n", "b"])}
+                out.writerow([row[n] for n in names])
+                want.append((i, row["last_name"] or None, (not k and row["own, column"]) or None))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        got = read_csv_table(spark, str(tmp_path), "students").select("id", "last_name", "`own, column`")
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_export_and_read_back(spark, tmp_path, small_dir):
     df = read_table(spark, small_dir, "predictions").select("id", "explanation").limit(50)
     out = export_csv(df, str(tmp_path / "export"))
@@ -63,8 +91,6 @@ def test_a_changed_table_has_another_fingerprint(spark, tmp_path):
 
 
 def test_only_missing_tables_read_as_empty(spark, tmp_path):
-    import pytest
-
     from gradewise.sources.tables import read_or_empty
     assert read_or_empty(spark, str(tmp_path / "none"), "id bigint").count() == 0
     (tmp_path / "bad.parquet").write_text("made up for the test: no Parquet file")
