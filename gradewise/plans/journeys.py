@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.ranking import with_previous
+from ..session import checkpoint
 from ..sources.tables import read_table
 from .history import STUDENT_KEY
 
@@ -61,6 +62,56 @@ FROM known GROUP BY org_id, name, run
 """
 
 
+def at_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school and month, how many students are at risk at its end, and who joined or left.
+
+    A student counts from the first prediction on, and is at risk while the latest one says
+    Fail. That changes only in months with a prediction of the student, so changes are
+    counted there and added up over the school's calendar. Late rows count by their time;
+    predictions without a school or time are left out.
+    """
+    month = F.trunc("timestamp", "month").alias("month")
+    states = (read_table(spark, data_dir, "predictions").where("org_id is not null and timestamp is not null")
+              .groupBy(*STUDENT_KEY, month)
+              .agg((F.max_by("result", F.struct("timestamp", "id")) == "Fail").alias("fails")))
+    before = F.lag("risk").over(Window.partitionBy(*STUDENT_KEY).orderBy("month"))
+    changes = (states.withColumn("risk", F.coalesce("fails", F.lit(False))).withColumn("before", before)
+                     .groupBy("org_id", "month")
+                     .agg(F.count_if(F.col("before").isNull()).alias("joined"),
+                          F.count_if(F.col("risk") & ~F.coalesce("before", F.lit(False))).alias("newly_at_risk"),
+                          F.count_if(~F.col("risk") & F.coalesce("before", F.lit(False))).alias("no_longer_at_risk")))
+    changes = checkpoint(changes)       # a row for each school and month
+    end = changes.agg(F.max("month")).first()[0]
+    calendar = changes.groupBy("org_id").agg(F.min("month").alias("first")).select(
+        "org_id", F.explode(F.sequence("first", F.lit(end), F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("org_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return (calendar.join(changes, ["org_id", "month"], "left").fillna(0)
+                    .select("org_id", "month", F.sum("joined").over(so_far).alias("students"),
+                            F.sum(F.col("newly_at_risk") - F.col("no_longer_at_risk")).over(so_far)
+                             .alias("at_risk"), "newly_at_risk", "no_longer_at_risk"))
+
+
+AT_RISK_TREND_SQL = """
+WITH p AS (
+  SELECT *, CAST(date_trunc('month', timestamp) AS DATE) AS month FROM predictions
+  WHERE org_id IS NOT NULL AND timestamp IS NOT NULL),
+months AS (
+  SELECT org_id, CAST(unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM (SELECT org_id, min(month) AS first, (SELECT max(month) FROM p) AS last FROM p GROUP BY org_id)),
+states AS (
+  SELECT m.org_id, m.month, student_name, class_level, global_student_id,
+         coalesce(max(struct_pack(t := timestamp, i := id, r := result)).r = 'Fail', false) AS risk
+  FROM months m JOIN p ON p.org_id = m.org_id AND p.month <= m.month GROUP BY ALL),
+steps AS (
+  SELECT *, coalesce(lag(risk) OVER (PARTITION BY org_id, student_name, class_level, global_student_id
+                                     ORDER BY month), false) AS before FROM states)
+SELECT org_id, month, count(*) AS students, count(*) FILTER (risk) AS at_risk,
+       count(*) FILTER (risk AND NOT before) AS newly_at_risk,
+       count(*) FILTER (before AND NOT risk) AS no_longer_at_risk
+FROM steps GROUP BY org_id, month
+"""
+
+
 def result_drops(predictions: DataFrame) -> DataFrame:
     """Predictions of Fail right after a Pass of the same student, by time, ties by id.
     Predictions without a time are left out."""

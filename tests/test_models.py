@@ -25,7 +25,7 @@ def test_shapley_of_one_tree_by_hand():
     hi = np.array([[39.5, INF], [INF, 39.5], [INF, INF]])
     v = np.array([0.0, 0.0, 1.0])
     ex = ForestExplainer(lo, hi, v, np.array([[20.0, 20.0], [80.0, 20.0]]))
-    phi = ex.explain(np.array([80.0, 80.0]))
+    phi = ex.explain(np.array([[80.0, 80.0]]))[0]
     assert ex.base == pytest.approx(0.0)
     assert phi == pytest.approx([0.25, 0.75])
 
@@ -61,8 +61,9 @@ def test_shapley_matches_brute_force_over_subsets(payload, group):
     bg = p["background"][:8]
     ex = ForestExplainer(p["lo"], p["hi"], p["v"], bg)
     rng = np.random.default_rng(7)
-    for x in p["background"][rng.choice(len(p["background"]), 3, replace=False)]:
-        assert ex.explain(x) == pytest.approx(_brute_force(ex, x, bg), abs=1e-12)
+    xs = p["background"][rng.choice(len(p["background"]), 3, replace=False)]
+    for x, phi in zip(xs, ex.explain(xs)):
+        assert phi == pytest.approx(_brute_force(ex, x, bg), abs=1e-12)
 
 
 def test_attributions_add_up_to_the_model(spark, small_dir):
