@@ -12,19 +12,26 @@ claims one by one:
   took the same school or the same username. That is a greedy matching in
   claim order. It is found in rounds: a claim that comes first among the
   remaining claims of both its school and its username is certainly accepted;
-  accepted claims remove the later claims they conflict with; repeat until no
-  claim remains. Each round is two grouped minimums and two joins, and rounds
-  stop after the longest chain of conflicts, typically a handful.
+  accepted claims remove the later claims they conflict with. Each round is two
+  grouped minimums and two joins. A few rounds settle all but long chains, in
+  which each claim hangs on the one before. These are split into groups that
+  share no school and no username, and each group is settled in claim order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint
+from .components import connected
 
 ORDER = ["claimed_at", "claim_id"]
+ROUNDS = 4
 
 
 def _order_key(prefix: str = "") -> F.Column:
@@ -115,13 +122,15 @@ def admin_seat_outcomes(claims: DataFrame, orgs: DataFrame, users: DataFrame) ->
     return j.select(*claims.columns, "org_id", outcome.alias("outcome"))
 
 
-def greedy_matching(candidates: DataFrame) -> DataFrame:
+def greedy_matching(candidates: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Claims accepted when taken in (claimed_at, claim_id) order, each needing a
     school and a username no earlier accepted claim holds (NULL usernames clash
-    with nothing). Rounds of locally-first claims; see the module docstring."""
+    with nothing). See the module docstring."""
     remaining = checkpoint(candidates.withColumn("_k", _order_key()))
-    accepted_parts: list[DataFrame] = []
-    while not remaining.isEmpty():
+    accepted = []
+    for _ in range(rounds):
+        if remaining.isEmpty():
+            break
         org_min = remaining.groupBy(F.col("org_id").alias("_o")).agg(F.min("_k").alias("_om"))
         user_min = (remaining.filter(F.col("username").isNotNull())
                              .groupBy(F.col("username").alias("_u"))
@@ -132,7 +141,7 @@ def greedy_matching(candidates: DataFrame) -> DataFrame:
             r.filter((F.col("_k") == F.col("_om"))
                      & (F.col("_um").isNull() | (F.col("_k") == F.col("_um"))))
              .select("claim_id", "claimed_at", "org_id", "username", "_k"))
-        accepted_parts.append(winners.drop("_k"))
+        accepted.append(winners.drop("_k"))
         taken_orgs = winners.select(F.col("org_id").alias("_to")).distinct()
         taken_users = (winners.filter(F.col("username").isNotNull())
                               .select(F.col("username").alias("_tu")).distinct())
@@ -140,9 +149,39 @@ def greedy_matching(candidates: DataFrame) -> DataFrame:
             remaining.join(taken_orgs, remaining["org_id"] == taken_orgs["_to"], "left_anti")
                      .join(taken_users, remaining["username"] == taken_users["_tu"],
                            "left_anti"))
-    if not accepted_parts:
-        return candidates.limit(0)
-    out = accepted_parts[0]
-    for part in accepted_parts[1:]:
-        out = out.unionByName(part)
-    return out
+    else:
+        if not remaining.isEmpty():
+            accepted.append(_settled(remaining))
+    return reduce(DataFrame.unionByName, accepted, candidates.limit(0))
+
+
+def _settled(claims: DataFrame) -> DataFrame:
+    """The accepted ones of ``claims``, each group of connected claims in its order.
+
+    Rows pass through a task one after another; it remembers the schools and usernames
+    taken in the group at hand.
+    """
+    school = F.xxhash64(F.lit("school"), "org_id")
+    links = claims.select(school.alias("a"), F.when(F.col("username").isNotNull(), F.xxhash64(
+        F.lit("username"), "username")).otherwise(school).alias("b"))
+    roots = connected(links)
+    grouped = (claims.withColumn("_school", school)
+                     .join(roots, F.col("_school") == F.col("node"), "left")
+                     .select("claim_id", "claimed_at", "org_id", "username",
+                             F.coalesce("root", "_school").alias("_group")))
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, schools, names = None, set(), set()
+        for batch in batches:
+            free = []
+            for own, org, name in zip(*[batch[c].to_pylist() for c in ("_group", "org_id", "username")]):
+                if own != group:
+                    group, schools, names = own, set(), set()
+                free.append(org not in schools and name not in names)
+                if free[-1]:
+                    schools.add(org)
+                    names.update([name] if name is not None else [])
+            yield batch.filter(pa.array(free, pa.bool_()))
+
+    return (grouped.repartition("_group").sortWithinPartitions("_group", *ORDER)
+                   .mapInArrow(settle, grouped.schema).drop("_group"))

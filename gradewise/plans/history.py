@@ -18,7 +18,7 @@ from ..operators.latest import latest_per_key
 from ..operators.ranking import global_row_number, row_number_within, with_previous
 from ..sources.sinks import export_csv
 from ..sources.tables import PREDICTION_COLUMNS, read_table
-from ..session import run_dir
+from ..session import checkpoint, run_dir
 
 STUDENT_KEY = ["org_id", "student_name", "class_level", "global_student_id"]
 
@@ -339,11 +339,20 @@ CONTENT_COLUMNS = ["org_id", "username", "student_name", "class_level", "global_
                    "input_json", "result", "probability"]
 
 
+def saves(predictions: DataFrame) -> DataFrame:
+    """(content, id, at) of every prediction with a time: a checksum of its content, in
+    which NULL differs from every value, and the time in microseconds."""
+    values = [F.col(c) + 0.0 if c == "probability" else F.col(c) for c in CONTENT_COLUMNS]  # -0 is 0
+    content = F.to_json(F.struct(*[v.alias(c) for c, v in zip(CONTENT_COLUMNS, values)]))
+    return predictions.where("timestamp is not null").select(
+        F.unhex(F.sha2(content, 256)).alias("content"), "id", micros(F.col("timestamp")).alias("at"))
+
+
 def duplicate_candidates(later: DataFrame, earlier: DataFrame,
                          window_seconds: int = DUPLICATE_WINDOW_SECONDS) -> DataFrame:
-    """(id, original_id, seconds_after) for every pair of a ``later`` row and an
-    ``earlier`` row with equal content (NULL equal to NULL), a smaller id, and a
-    timestamp from ``window_seconds`` before up to the same instant.
+    """(id, original_id, seconds_after) for every pair of a ``later`` save and an
+    ``earlier`` one (see :func:`saves`) with equal content, a smaller id, and a time from
+    ``window_seconds`` before up to the same instant.
 
     A time-bucketed equi-join: each row meets only rows of equal content in its
     own or the previous time bucket, so the join emits close-in-time pairs and
@@ -351,25 +360,15 @@ def duplicate_candidates(later: DataFrame, earlier: DataFrame,
     """
     width = window_seconds * 1_000_000
 
-    def prepared(df: DataFrame) -> DataFrame:
-        return (df.filter(F.col("timestamp").isNotNull())
-                  .select(*CONTENT_COLUMNS, "id", micros(F.col("timestamp")).alias("_us")))
-
-    late = prepared(later).withColumn("_bucket", F.floor(F.col("_us") / width))
-    early = prepared(earlier)
-    early = (early.withColumn("_b0", F.floor(F.col("_us") / width))
-                  .withColumn("_bucket", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1)))
-                  .select(*[F.col(c).alias(f"_e_{c}") for c in CONTENT_COLUMNS],
-                          F.col("id").alias("original_id"), F.col("_us").alias("_e_us"),
-                          F.col("_bucket").alias("_e_bucket")))
-    cond = late["_bucket"] == early["_e_bucket"]
-    for c in CONTENT_COLUMNS:
-        cond = cond & late[c].eqNullSafe(early[f"_e_{c}"])
-    cond = (cond & (early["original_id"] < late["id"]) & (early["_e_us"] <= late["_us"])
-            & (early["_e_us"] >= late["_us"] - width))
-    return late.join(early, cond, "inner").select(
-        "id", "original_id",
-        F.floor((F.col("_us") - F.col("_e_us")) / 1_000_000).cast("bigint").alias("seconds_after"))
+    late = later.withColumn("bucket", F.floor(F.col("at") / width))
+    first = F.floor(F.col("at") / width)
+    early = earlier.select(F.col("content").alias("same"), F.col("id").alias("original_id"),
+                           F.col("at").alias("original_at"),
+                           F.explode(F.array(first, first + 1)).alias("near"))
+    after = F.col("at") - F.col("original_at")
+    return late.join(early, (F.col("bucket") == F.col("near")) & (F.col("content") == F.col("same"))
+                     & (F.col("original_id") < F.col("id")) & after.between(0, width)).select(
+        "id", "original_id", F.floor(after / 1_000_000).cast("bigint").alias("seconds_after"))
 
 
 def closest_original(pairs: DataFrame) -> DataFrame:
@@ -389,15 +388,14 @@ def duplicate_saves(spark: SparkSession, data_dir: str,
     one look per row. Only rows whose predecessor lies outside the window are joined
     with the others.
     """
-    df = _predictions(spark, data_dir).filter(F.col("timestamp").isNotNull())
-    paired = with_previous(df.select(*CONTENT_COLUMNS, "id", "timestamp"), CONTENT_COLUMNS,
-                           ["id"], ["id", "timestamp"]).filter(F.col("previous").isNotNull())
-    after = micros(F.col("timestamp")) - micros(F.col("previous.timestamp"))
+    every = checkpoint(saves(_predictions(spark, data_dir)))
+    paired = with_previous(every, ["content"], ["id"], ["id", "at"]).filter(F.col("previous").isNotNull())
+    after = F.col("at") - F.col("previous.at")
     replay = after.between(0, window_seconds * 1_000_000)
     direct = paired.filter(replay).select(
         "id", F.col("previous.id").alias("original_id"),
         F.floor(after / 1_000_000).cast("bigint").alias("seconds_after"))
-    others = duplicate_candidates(paired.filter(~replay).drop("previous"), df, window_seconds)
+    others = duplicate_candidates(paired.filter(~replay).drop("previous"), every, window_seconds)
     return direct.unionByName(closest_original(others))
 
 

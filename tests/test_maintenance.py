@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same
-from gradewise.operators.claims import admin_seat_outcomes, invite_outcomes
+from gradewise.operators import claims, components
+from gradewise.operators.claims import admin_seat_outcomes, greedy_matching, invite_outcomes
 from gradewise.plans import maintenance as M
 
 CASES = [
@@ -121,6 +123,24 @@ def test_admin_seat_chain_of_conflicts(spark):
                    5: "unknown_code"}
 
 
+def test_a_long_chain_of_conflicts_takes_few_steps(spark, monkeypatch):
+    """Each claim wants the school of the one before or its username, so every second one
+    is accepted; two further groups are settled beside the chain."""
+    length = 10_000
+    school, name = F.floor((F.col("id") + 1) / 2), F.floor(F.col("id") / 2)
+    chain = spark.range(length).select(
+        F.col("id").alias("claim_id"), F.lit("2024-01-01").cast("timestamp_ntz").alias("claimed_at"),
+        school.cast("bigint").alias("org_id"), F.concat(F.lit("u"), name).alias("username"))
+    others = spark.sql("""select claim_id + 20000 as claim_id, timestamp_ntz'2024-01-01' as claimed_at,
+        -1L - claim_id % 2 as org_id, cast(null as string) as username from range(6) t(claim_id)""")
+    steps = []
+    for module in (claims, components):
+        monkeypatch.setattr(module, "checkpoint", lambda df, real=module.checkpoint: steps.append(1) or real(df))
+    got = [r.claim_id for r in greedy_matching(chain.union(others)).collect()]
+    assert sorted(got) == [*range(0, length, 2), 20_000, 20_001]
+    assert len(steps) < 60
+
+
 def test_expired_invite_is_not_used_up(spark):
     # Tokens, e-mail addresses and user names below are made up for the test.
     import datetime as dt
