@@ -25,7 +25,9 @@ BLOCK_BYTES = 8 << 20   # of test items that are sent to the executors at a time
 _PAIRS = 256            # alignments done at once
 _PLACES = 1 << 20       # places of seeds looked at together, which bounds memory
 _MATCH, _MISS, _GAP = 2, -1, -1
-_WORD = re.compile(r"\w+")
+# Scripts without spaces between words (Thai to Khmer, kana, Chinese): each sign is a word.
+_SIGN = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_SIGN}]|[^\W{_SIGN}]+")
 
 
 class TestItems:
@@ -34,10 +36,15 @@ class TestItems:
     __test__ = False  # not a test case
 
     def __init__(self, items: list[tuple[int, str]]):
-        texts = [(i, _WORD.findall((text or "").lower())) for i, text in items]
-        texts = sorted([(i, words) for i, words in texts if len(words) >= SEED_WORDS],
+        texts = sorted([(i, _WORD.findall((text or "").lower())) for i, text in items],
                        key=lambda t: len(t[1]))
         self.vocabulary = {w: k for k, w in enumerate(sorted({w for _, ws in texts for w in ws}))}
+        self.short: dict[int, dict[int, list[int]]] = {}    # items by number of words and by key
+        for i, words in texts:
+            if 0 < len(words) < SEED_WORDS:
+                key = self.keys(np.array([self.vocabulary[w] for w in words]), len(words))[0]
+                self.short.setdefault(len(words), {}).setdefault(int(key), []).append(i)
+        texts = [(i, words) for i, words in texts if len(words) >= SEED_WORDS]
         self.ids = [i for i, _ in texts]
         self.words = [np.array([self.vocabulary[w] for w in ws]) for _, ws in texts]
         self.length = np.array([len(words) for words in self.words], np.int64)
@@ -49,10 +56,10 @@ class TestItems:
         self.seeds, first = np.unique(keys[order], return_index=True)
         self.first = np.append(first, len(keys))  # places of seed k: first[k] to first[k + 1]
 
-    def keys(self, words: np.ndarray) -> np.ndarray:
-        """A number for each run of ``SEED_WORDS`` words."""
-        key = np.zeros(max(0, len(words) - SEED_WORDS + 1), np.uint64)
-        for k in range(SEED_WORDS):
+    def keys(self, words: np.ndarray, run: int = SEED_WORDS) -> np.ndarray:
+        """A number for each run of so many words."""
+        key = np.zeros(max(0, len(words) - run + 1), np.uint64)
+        for k in range(run):
             key = key * np.uint64(0x9E3779B97F4A7C15) + words[k:k + len(key)].astype(np.uint64)
         return key
 
@@ -67,6 +74,10 @@ class TestItems:
         """Item and score of every place of a text that holds a copy, as they are found."""
         found = _WORD.findall((text or "").lower())
         words = np.fromiter(map(self.vocabulary.get, found, repeat(-1)), np.int64, len(found))
+        for run, items in self.short.items():
+            if run > 1 or len(words) == 1:
+                for key in np.intersect1d(self.keys(words, run), np.array(list(items), np.uint64)).tolist():
+                    yield from ((i, 1.0) for i in items[key])
         item, at = self._windows(words)
         if not len(item):
             return
@@ -160,8 +171,9 @@ def find_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id and score of every document and test item that it holds a copy of.
 
     Every document is read whole, once for each block of test items. NULL and empty
-    texts match nothing, and neither do items of under ``SEED_WORDS`` words. Repeated
-    documents are each reported. Other columns are not read.
+    texts match nothing. Items of under ``SEED_WORDS`` words are found where they stand
+    unchanged; a single word is no passage, so it is found only in a text that consists of
+    it. Repeated documents are each reported. Other columns are not read.
     """
     def search(items: TestItems):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +193,11 @@ def find_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no copy of a test item, with the columns of ``docs``."""
+    """The rows of ``docs`` that hold no copy of a test item, with the columns of ``docs``.
+
+    Rows are judged one by one: those with a NULL or empty text stay, and so do repeated
+    rows. Without test items everything stays.
+    """
     def clean(docs: DataFrame, items: TestItems) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -93,3 +93,14 @@ def test_limit_is_never_below_the_score():
         places = np.sort(words * (len(words) + 1) + np.arange(len(words)))
         assert (block._limit(places, len(words), item, at)
                 >= block._align(words, list(zip(item.tolist(), at.tolist())))).all()
+
+
+def test_short_items_and_scripts_without_spaces():
+    items = dec.TestItems([(1, "Mount Kosciuszko stands"), (2, "yes"), (3, "水的沸点是多少摄氏度"),
+                           (4, "ประเทศไทยมีกี่จังหวัด"), (5, "北京"), (6, "Mount Kosciuszko stands")])
+    assert items.find("so mount kosciuszko, stands tall") == {1: 1.0, 6: 1.0}
+    assert items.find("mount kosciuszko never stands") == items.find("they said yes") == {}
+    assert items.find(" Yes! ") == {2: 1.0}
+    assert items.find("老师问水的沸点是多少摄氏度然后北京下雨了") == {3: 1.0, 5: 1.0}
+    assert set(items.find("水的沸点大约是多少摄氏度")) == {3}
+    assert set(items.find("อยากรู้ว่าประเทศไทยมีกี่จังหวัดครับ")) == {4}
