@@ -220,14 +220,16 @@ def score_form_entries(spark: SparkSession, data_dir: str, entries: DataFrame,
     Unlike a roster's, the probability is not rounded, and a student without a name is
     ``Unnamed Student``. An entry is saved once, however often it is sent.
     """
-    models = outcome_models(spark, data_dir)
+    models, folder = outcome_models(spark, data_dir), run_dir(spark, "score_form_entries")
+    entries = write_table(entries, f"{folder}/entries")
     filled = entries.dropDuplicates(["batch_id", "row_id"]).select(
         "batch_id", "row_id", "org_id", "username", "class_level", "student_name",
         class_group(F.col("class_level")).alias("class_group"),
         *[F.coalesce(F.col(f), F.lit(STARTING_VALUES.get(f))).alias(f) for f in ALL_FEATURES])
     flags = [F.col(f).isNotNull().alias(f"has_{f}") for f in ALL_FEATURES]
-    features = roster_features(filled.select("*", *flags), models.vocabularies)
-    scored = write_table(FO.score(features, models), f"{run_dir(spark, 'score_form_entries')}/scored")
+    features = write_table(roster_features(filled.select("*", *flags), models.vocabularies),
+                           f"{folder}/features")
+    scored = write_table(FO.score(features, models), f"{folder}/scored")
     name = F.coalesce(F.nullif("student_name", F.lit("")), F.lit("Unnamed Student"))
     rows = _to_save(scored, name, F.col("pass_probability"), saved_at)
     return history_store(spark, data_dir, "history-form").append(rows).select(*SCORED_COLUMNS)
