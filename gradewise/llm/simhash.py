@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .components import connected
+from ..operators.components import connected
 from .rows import numbered, stored
 
 BITS = 64

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from gradewise.llm import simhash
-from gradewise.llm.components import connected
+from gradewise.operators.components import connected
 
 
 def _fingerprint(text):
