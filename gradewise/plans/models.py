@@ -240,8 +240,13 @@ PREVIEW_ROWS = 200
 
 def batch_preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``rows`` scored rows of every uploaded file, in file order, as
-    :func:`score_roster_batches` saves them. Files without a scored row give none."""
-    scored = score_roster_batches(spark, data_dir, export=False)
+    :func:`score_roster_batches` would save them; a preview saves nothing to the history.
+    Files without a scored row give none."""
+    folder = run_dir(spark, "batch_preview")
+    scored = write_table(
+        scored_roster_rows(spark, data_dir, read_table(spark, data_dir, "roster_rows"), folder)
+        .select("batch_id", "row_id", "student_name", "result", "probability", "explanation"),
+        f"{folder}/preview")
     in_file = Window.partitionBy("batch_id").orderBy("row_id")
     return (scored.withColumn("position", F.row_number().over(in_file))
                   .where(F.col("position") <= rows)
