@@ -245,3 +245,16 @@ def test_append_reuses_ids_and_numbers_after_existing(spark, odd_dir):
     assert len(set(fresh.values())) == len(fresh)
     assert not set(fresh.values()) & set(known.values())
     assert PM.append_prediction_history(spark, odd_dir).count() == len(rows)
+
+
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """A session that believes it runs on a cluster, without a salt for student ids."""
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://made-up:7077")
+
+
+def test_a_cluster_without_a_salt_draws_one_and_keeps_it(spark, small_dir, cluster):
+    drawn = PM.salt(spark)
+    assert len(drawn) == 64 and PM.salt(spark) == drawn
+    rows = PM.append_prediction_history(spark, small_dir).collect()
+    assert rows and PM.append_prediction_history(spark, small_dir).count() == len(rows)
