@@ -1,45 +1,24 @@
-"""Drops from Pass to Fail, kept for each student while predictions arrive."""
+"""Drops from Pass to Fail among all predictions of one student."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+# What is kept of a prediction; in this order, so that sorting puts the oldest first.
+SEEN = ["timestamp", "id", "result", "probability"]
+ALERTS = ("array<struct<id: bigint, previous_id: bigint, timestamp: timestamp_ntz, "
+          "probability_drop: double>>")
 
-DROP_SCHEMA = "student string, id bigint, previous_id bigint, at bigint, probability_drop double"
-WITHDRAWN = -1      # stands for the previous prediction of an alert that no longer holds
 
+def drops(predictions: Column) -> Column:
+    """Each prediction of Fail right after a Pass in an array of ``SEEN`` structs, oldest
+    first: its id and time, the previous prediction's id, and how far the probability fell."""
+    def drop(before: Column, own: Column) -> Column:
+        fell = before["probability"] - own["probability"]
+        return F.when((before["result"] == "Pass") & (own["result"] == "Fail"), F.struct(
+            own["id"].alias("id"), before["id"].alias("previous_id"), own["timestamp"].alias("timestamp"),
+            F.when(~F.isnan(fell), fell).alias("probability_drop")))
 
-def drops(predictions: list[tuple[int, int, str, float]]) -> dict[int, tuple[int, int, float]]:
-    """Predictions (at, id, result, probability) of Fail right after a Pass, by their id:
-    the previous prediction's id, the time, and how far the probability fell."""
-    return {own[1]: (before[1], own[0], before[3] - own[3])
-            for before, own in pairwise(sorted(predictions))
-            if own[2] == "Fail" and before[2] == "Pass"}
-
-
-class DropWatcher(StatefulProcessor):
-    """Remembers each student's predictions and reports the alerts that new ones change."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getListState("seen", "at bigint, id bigint, result string, probability double")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        old = [tuple(r) for r in self.seen.get()]
-        known = {r[1] for r in old}
-        new = {r.id: (int(r.at), int(r.id), r.result, float(r.probability))
-               for some in rows for r in some.itertuples() if r.id not in known}
-        if not new:
-            return
-        self.seen.appendList(list(new.values()))
-        before, now = drops(old), drops([*old, *new.values()])
-        changed = {i: now.get(i, (WITHDRAWN, 0, 0.0)) for i in sorted({*before, *now})
-                   if i not in now or i not in before or before[i][0] != now[i][0]}
-        if changed:
-            yield pd.DataFrame([(key[0], i, *alert) for i, alert in changed.items()],
-                               columns=["student", "id", "previous_id", "at", "probability_drop"])
-
-    def close(self) -> None:
-        pass
+    size = F.size(predictions)
+    return F.array_compact(F.zip_with(F.slice(predictions, 1, size - 1), F.slice(predictions, 2, size), drop))
