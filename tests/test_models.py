@@ -258,3 +258,13 @@ def test_a_cluster_without_a_salt_draws_one_and_keeps_it(spark, small_dir, clust
     assert len(drawn) == 64 and PM.salt(spark) == drawn
     rows = PM.append_prediction_history(spark, small_dir).collect()
     assert rows and PM.append_prediction_history(spark, small_dir).count() == len(rows)
+
+
+def test_form_entries_are_saved_on_a_cluster_without_a_salt(spark, small_dir, cluster):
+    # A made-up entry that leaves most fields untouched.
+    entry = spark.createDataFrame([(90, 0, 5, "t", 3, "Jo", "90")], "batch_id bigint, row_id bigint, "
+                                  "org_id bigint, username string, class_level int, student_name string, "
+                                  "math_score string")
+    rest = {f: F.lit(None).cast("string") for f in PM.ALL_FEATURES if f not in entry.columns}
+    saved = PM.score_form_entries(spark, small_dir, entry.withColumns(rest)).collect()
+    assert [(r.student_name, len(r.global_student_id)) for r in saved] == [("Jo", 12)]
