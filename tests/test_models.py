@@ -268,3 +268,8 @@ def test_form_entries_are_saved_on_a_cluster_without_a_salt(spark, small_dir, cl
     rest = {f: F.lit(None).cast("string") for f in PM.ALL_FEATURES if f not in entry.columns}
     saved = PM.score_form_entries(spark, small_dir, entry.withColumns(rest)).collect()
     assert [(r.student_name, len(r.global_student_id)) for r in saved] == [("Jo", 12)]
+
+
+def test_rosters_are_scored_on_a_cluster_without_a_salt(spark, small_dir, cluster):
+    scored = PM.score_roster_batches(spark, small_dir, export=False)
+    assert 0 < scored.count() == scored.where("length(global_student_id) = 12").count()
