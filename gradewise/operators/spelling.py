@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint
@@ -24,20 +24,23 @@ LONG = 24  # characters up to which names are looked up by deletions
 
 def deletion_keys(names: DataFrame, edits: int) -> DataFrame:
     """``names`` (n, scope, name) as (n, key): a key for each way to delete up to ``edits``
-    characters, from left to right."""
-    left = names.select("n", "scope", F.col("name").alias("rest"), F.lit(1).alias("at"))
-    levels = [left]
-    for _ in range(edits):
-        left = (left.where(F.col("at") <= F.length("rest"))
-                    .select("n", "scope", "rest", F.explode(F.sequence("at", F.length("rest"))).alias("at"))
-                    .select("n", "scope", F.concat(F.substring("rest", F.lit(1), F.col("at") - 1),
-                                                   F.substring("rest", F.col("at") + 1, F.length("rest")))
-                            .alias("rest"), "at"))
-        levels.append(left)
-    every = levels[0]
-    for level in levels[1:]:
-        every = every.union(level)
-    return every.select("n", F.xxhash64("scope", "rest").alias("key")).distinct()
+    characters, from left to right. A name's keys are made in its own row, so equal ones are
+    dropped before anything is shuffled."""
+    def without(s: Column, at: Column) -> Column:
+        rest = s["rest"]
+        return F.struct(F.concat(F.substring(rest, F.lit(1), at - 1), F.substring(rest, at + 1, F.length(rest)))
+                         .alias("rest"), at.alias("at"))
+
+    def shorter(s: Column) -> Column:
+        places = F.when(s["at"] <= F.length(s["rest"]), F.sequence(s["at"], F.length(s["rest"])))
+        return F.transform(F.coalesce(places, F.array().cast("array<int>")), lambda at: without(s, at))
+
+    rows = names.select("n", "scope", F.array(F.struct(F.col("name").alias("rest"), F.lit(1).alias("at"))).alias("k0"))
+    for k in range(edits):
+        rows = rows.withColumn(f"k{k + 1}", F.flatten(F.transform(f"k{k}", shorter)))
+    every = F.concat(*[f"k{k}" for k in range(edits + 1)])
+    return rows.select("n", F.explode(F.array_distinct(
+        F.transform(every, lambda s: F.xxhash64("scope", s["rest"])))).alias("key"))
 
 
 def piece_keys(names: DataFrame, edits: int, less: Sequence[int], shifts: Sequence[int]) -> DataFrame:
@@ -57,8 +60,9 @@ def piece_keys(names: DataFrame, edits: int, less: Sequence[int], shifts: Sequen
 
 
 def _meeting(one: DataFrame, other: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of names with a key in common."""
-    pairs = one.withColumnRenamed("n", "a").join(other.withColumnRenamed("n", "b"), "key")
+    """Pairs (a, b), a < b, of names with a key in common. There are hundreds of keys to a
+    name, more than Spark expects, so neither side may be sent to all tasks."""
+    pairs = one.withColumnRenamed("n", "a").join(other.withColumnRenamed("n", "b").hint("merge"), "key")
     return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
@@ -75,7 +79,7 @@ def within_edits(names: DataFrame, scope: Sequence[str], name: str, edits: int =
     rows = checkpoint(names.where(F.col(name).isNotNull())
                            .select(group.alias("scope"), F.col(name).alias("name")).distinct()
                            .withColumn("n", F.monotonically_increasing_id()))
-    keys = checkpoint(deletion_keys(rows.where(F.length("name") <= LONG), edits))
+    keys = deletion_keys(rows.where(F.length("name") <= LONG), edits)
     long = rows.where(F.length("name") >= LONG + 1 - edits)
     pairs = _meeting(keys, keys).union(_meeting(
         piece_keys(long, edits, [0], [0]),

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from gradewise.operators.spelling import within_edits
+from gradewise.operators.spelling import deletion_keys, within_edits
 from gradewise.plans.identities import likely_same_students, similar_students
 from gradewise.sources.tables import SCHEMAS, read_table
 
@@ -76,3 +76,13 @@ def test_history_matches_comparing_all(spark, small_dir):
     preds = read_table(spark, small_dir, "predictions").select("org_id", "class_level", "student_name")
     rows = [tuple(r) for r in preds.dropna().collect()]
     assert sorted(map(tuple, similar_students(preds.dropna()).collect())) == _pairs(rows)
+
+
+def test_a_name_s_keys_are_distinct_without_a_shuffle(spark):
+    # Made-up names; deleting either of two equal letters leaves the same.
+    names = spark.createDataFrame([(1, "c", "anna"), (2, "c", ""), (3, "c", "aaaa")], "n bigint, scope string, name string")
+    keys = deletion_keys(names, 2)
+    assert "Exchange" not in keys._jdf.queryExecution().executedPlan().toString()
+    # anna, 3 ways to lose one letter (nna, ana, ann) and 4 to lose two (na, nn, an, aa).
+    assert keys.groupBy("n").count().orderBy("n").collect() == [(1, 8), (2, 1), (3, 3)]
+    assert keys.distinct().count() == keys.count()
