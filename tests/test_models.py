@@ -273,3 +273,11 @@ def test_form_entries_are_saved_on_a_cluster_without_a_salt(spark, small_dir, cl
 def test_rosters_are_scored_on_a_cluster_without_a_salt(spark, small_dir, cluster):
     scored = PM.score_roster_batches(spark, small_dir, export=False)
     assert 0 < scored.count() == scored.where("length(global_student_id) = 12").count()
+
+
+def test_rosters_are_checked_once(spark, small_dir, small_models, tmp_path):
+    rows = read_table(spark, small_dir, "roster_rows")
+    saved = PM.scored_roster_rows(spark, small_dir, rows, str(tmp_path))
+    checked, rejected = (spark.read.parquet(f"{tmp_path}/{t}") for t in ("checked", "quarantine"))
+    assert checked.count() == rejected.count() + saved.count()
+    assert checked.where("problem_count > 0").count() == rejected.count() > 0
